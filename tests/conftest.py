@@ -7,6 +7,10 @@ from pyspark.sql import SparkSession
 
 DATA_ROOT = Path(os.environ["TEST_DATA_DIR"])
 
+# Python workers import the package from the repository root.
+_ROOT = str(Path(__file__).resolve().parent.parent)
+os.environ["PYTHONPATH"] = os.pathsep.join(p for p in [_ROOT, os.environ.get("PYTHONPATH", "")] if p)
+
 
 def data_dir(name: str) -> str:
     return str(DATA_ROOT / name)
