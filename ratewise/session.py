@@ -33,14 +33,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to reliable storage and return a DataFrame reading it back.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet under the checkpoint folder and return a DataFrame reading it.
 
     Cuts the lineage of multi-stage jobs (splits, iterative fits) so that
-    plans stay small and a lost executor recomputes nothing upstream.
+    plans stay small and a lost executor recomputes nothing upstream.  The
+    data is computed once (a checkpoint of an uncached plan computes it
+    twice), and later reads prune columns and push filters into the scan.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "ratewise") -> SparkSession:
