@@ -33,6 +33,9 @@ QUARTILES = (0.0, 0.25, 0.5, 0.75, 1.0)
 # Rows a boundary bucket should hold at most, on average.
 _BOUNDARY_ROWS = 100_000
 
+# Distinct label values up to which cut points and stratum sizes come from value counts.
+_MAX_LEVELS = 10_000
+
 
 def quantile_cut_points(df: DataFrame, label: str = "rating", probs=QUARTILES) -> list[float]:
     """Distinct linearly interpolated quantiles of ``label``, ascending.
@@ -45,6 +48,66 @@ def quantile_cut_points(df: DataFrame, label: str = "rating", probs=QUARTILES) -
     return sorted(set(values)) if values else []
 
 
+def _interpolated(levels: list[tuple[float, int]], prob: float) -> float:
+    """The linearly interpolated quantile of a sorted (value, count) list, as ``percentile`` computes it."""
+    total = sum(c for _, c in levels)
+    position = (total - 1) * prob
+    lower, higher = math.floor(position), math.ceil(position)
+
+    def value_at(index: int) -> float:
+        seen = 0
+        for value, count in levels:
+            seen += count
+            if index < seen:
+                return value
+        return levels[-1][0]
+
+    low, high = value_at(lower), value_at(higher)
+    if lower == higher or low == high:
+        return low
+    return (higher - position) * low + (position - lower) * high
+
+
+def label_levels(df: DataFrame, label: str, max_levels: int = _MAX_LEVELS) -> list[tuple[float | None, int]] | None:
+    """Rows per distinct label value (null included), or None if there are more than ``max_levels``."""
+    rows = df.groupBy(label).count().limit(max_levels + 1).collect()
+    if len(rows) > max_levels:
+        return None
+    return [(r[label], int(r["count"])) for r in rows]
+
+
+def _stratum_of(value, cuts: list[float]) -> int:
+    """Python twin of :func:`stratum_column` (a null value falls to the last stratum)."""
+    if len(cuts) <= 2:
+        return 1
+    if value is not None:
+        for j in range(1, len(cuts) - 1):
+            if value <= cuts[j]:
+                return j
+    return len(cuts) - 1
+
+
+def cuts_and_sizes(df: DataFrame, label: str, probs=QUARTILES) -> tuple[list[float], dict[int, int]]:
+    """Cut points and rows per stratum.
+
+    A label with few levels (star ratings) needs one small aggregate: its
+    value counts give both exactly.  Otherwise the cut points come from
+    ``percentile`` and the sizes from a count per stratum.
+    """
+    levels = label_levels(df, label)
+    if levels is not None:
+        present = sorted((float(v), c) for v, c in levels if v is not None)
+        cuts = sorted({_interpolated(present, p) for p in probs}) if present else []
+        sizes: dict[int, int] = {}
+        for value, count in levels:
+            stratum = _stratum_of(value, cuts)
+            sizes[stratum] = sizes.get(stratum, 0) + count
+        return cuts, sizes
+    cuts = quantile_cut_points(df, label, probs)
+    counted = df.groupBy(stratum_column(F.col(label), cuts).cast("int").alias("stratum")).count().collect()
+    return cuts, {r["stratum"]: int(r["count"]) for r in counted}
+
+
 def stratum_column(label: Column, cuts: list[float]) -> Column:
     """Stratum j (from 1) for (c[j-1], c[j]]; the minimum belongs to stratum 1."""
     if len(cuts) <= 2:
@@ -79,11 +142,11 @@ def stratified_split(
     ``keys`` must identify a row.
     """
     keys = list(keys)
-    cuts = quantile_cut_points(df, label, probs)
+    cuts, sizes = cuts_and_sizes(df, label, probs)
+    sizes = {s: n for s, n in sizes.items() if n > 0}
     tagged = df.withColumn("stratum", stratum_column(F.col(label), cuts).cast("int")).withColumn(
         "_h", seeded_hash(seed, keys)
     )
-    sizes = {r["stratum"]: int(r["count"]) for r in tagged.groupBy("stratum").count().collect()}
     if not sizes:
         return tagged.drop("_h").withColumn("is_holdout", F.lit(False))
     need = {s: holdout_size(n, fraction) for s, n in sizes.items()}

@@ -3,7 +3,8 @@
 Jobs that materialise intermediate tables write them under the folder the
 cluster names in ``spark.checkpoint.dir`` so that lost executors never take
 intermediate results with them.  A private local folder is used only when
-the session names none, as in a laptop or test session.
+the session names none and runs in local mode, as in a laptop or test
+session; a cluster session without the setting is refused.
 """
 
 from __future__ import annotations
@@ -23,8 +24,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
-    else:
+    elif sc.master.startswith("local"):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="ratewise-checkpoints-"))
+    else:
+        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
     return sc.getCheckpointDir()
 
 
