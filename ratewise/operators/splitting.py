@@ -254,10 +254,15 @@ def three_way_split(ratings: DataFrame, fraction: float = 0.1, seed: int = 1) ->
     test and train.  Every test key occurs in train and every validation
     key in dev.  Columns: user_id, item_id, rating, ts, split,
     repaired_outer, repaired_inner.  Each stage is materialised, so the
-    plan stays small and no stage is recomputed.
+    plan stays small and no stage is recomputed: the holdout flags are
+    written before the repair, which reads them four times (kept users,
+    kept items, held rows, kept rows), so the hashing and boundary ranking
+    run once.  The result is stored partitioned by ``split``; a model job
+    that reads only 'train' or 'test' scans only that folder.
     """
     base = materialize(ratings.select("user_id", "item_id", "rating", "ts"))
-    outer = materialize(repair_holdout(stratified_split(base, fraction=fraction, seed=seed)))
+    flags = materialize(stratified_split(base, fraction=fraction, seed=seed))
+    outer = materialize(repair_holdout(flags))
     validation = outer.where(F.col("is_holdout")).select(
         "user_id", "item_id", "rating", "ts",
         F.lit("validation").alias("split"),
@@ -267,14 +272,14 @@ def three_way_split(ratings: DataFrame, fraction: float = 0.1, seed: int = 1) ->
     dev = outer.where(~F.col("is_holdout")).select(
         "user_id", "item_id", "rating", "ts", F.col("was_repaired").alias("repaired_outer")
     )
-    inner = repair_holdout(stratified_split(dev, fraction=fraction, seed=seed + 1))
+    inner = repair_holdout(materialize(stratified_split(dev, fraction=fraction, seed=seed + 1)))
     rest = inner.select(
         "user_id", "item_id", "rating", "ts",
         F.when(F.col("is_holdout"), "test").otherwise("train").alias("split"),
         "repaired_outer",
         F.col("was_repaired").alias("repaired_inner"),
     )
-    return materialize(validation.unionByName(rest))
+    return materialize(validation.unionByName(rest), "three-way-split", partition_by="split")
 
 
 def split_report(split: DataFrame) -> DataFrame:

@@ -36,17 +36,22 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+def materialize(df: DataFrame, name: str = "stage", partition_by: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet under the checkpoint folder and return a DataFrame reading it.
 
     Cuts the lineage of multi-stage jobs (splits, iterative fits) so that
     plans stay small and a lost executor recomputes nothing upstream.  The
     data is computed once (a checkpoint of an uncached plan computes it
     twice), and later reads prune columns and push filters into the scan.
+    With ``partition_by`` the table is stored one folder per value of that
+    column, so a filter on it reads only the matching folders.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.parquet(path)
+    writer = df.write.partitionBy(partition_by) if partition_by else df.write
+    writer.parquet(path)
+    if partition_by:
+        return spark.read.parquet(path).select(*df.columns)
     return spark.read.schema(df.schema).parquet(path)
 
 
