@@ -246,7 +246,7 @@ def repair_holdout(split: DataFrame) -> DataFrame:
     return kept.unionByName(held.select(*kept.columns))
 
 
-def three_way_split(ratings: DataFrame, fraction: float = 0.1, seed: int = 1) -> DataFrame:
+def three_way_split(ratings: DataFrame, fraction: float = 0.1, seed: int = 1, path: str | None = None) -> DataFrame:
     """Label every rating 'train', 'test' or 'validation' (about 81/9/10%).
 
     Outer split with ``seed`` and repair gives validation and dev; the inner
@@ -258,7 +258,8 @@ def three_way_split(ratings: DataFrame, fraction: float = 0.1, seed: int = 1) ->
     written before the repair, which reads them four times (kept users,
     kept items, held rows, kept rows), so the hashing and boundary ranking
     run once.  The result is stored partitioned by ``split``; a model job
-    that reads only 'train' or 'test' scans only that folder.
+    that reads only 'train' or 'test' scans only that folder, at ``path``
+    when given (a new folder) and otherwise under the checkpoint folder.
     """
     base = materialize(ratings.select("user_id", "item_id", "rating", "ts"))
     flags = materialize(stratified_split(base, fraction=fraction, seed=seed))
@@ -279,7 +280,7 @@ def three_way_split(ratings: DataFrame, fraction: float = 0.1, seed: int = 1) ->
         "repaired_outer",
         F.col("was_repaired").alias("repaired_inner"),
     )
-    return materialize(validation.unionByName(rest), "three-way-split", partition_by="split")
+    return materialize(validation.unionByName(rest), "three-way-split", partition_by="split", path=path)
 
 
 def split_report(split: DataFrame) -> DataFrame:

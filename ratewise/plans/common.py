@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratewise.operators.cleaning import current_ratings
 from ratewise.operators.splitting import three_way_split
-from ratewise.session import materialize
-from ratewise.sources.tables import catalogue, rating_log
+from ratewise.session import files_fingerprint, mark_stored, materialize, store_path, stored_table
+from ratewise.sources.tables import catalogue, rating_log, table_path
 
 # The current ratings R in SQL: valid rows, the greatest (ts, ingested_at,
 # rating) per (user_id, item_id).  Shared by the SQL of most jobs.
@@ -36,9 +36,30 @@ def current_materialized(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(current(spark, folder))
 
 
-def split_of(spark: SparkSession, folder: str) -> DataFrame:
-    """The three-way split of R (materialised)."""
-    return three_way_split(current(spark, folder))
+# Part of the stored split's key: change it whenever the cleaning or split
+# rules change, so that no table made under the old rules is reused.
+SPLIT_RULES = "clean-v1-split-v2"
+
+
+def split_of(spark: SparkSession, folder: str, fraction: float = 0.1, seed: int = 1) -> DataFrame:
+    """The three-way split of R, stored once per rating log and reused by every model job.
+
+    The split is a pure function of the rating log and its parameters, and
+    every tuning, evaluation and ranking job starts from it, so it is
+    written once under the checkpoint folder, keyed by a fingerprint of the
+    log's files, the parameters and the rules' version, and read back by
+    later jobs instead of being rebuilt.  Any change to the log's files
+    changes the key, so a stale split is never read.
+    """
+    fingerprint = files_fingerprint(spark, table_path(folder, "film_ratings"))
+    key = f"{SPLIT_RULES}-f{fraction}-s{seed}-{fingerprint}"
+    stored = stored_table(spark, "three-way-split", key)
+    if stored is not None:
+        return stored.select("user_id", "item_id", "rating", "ts", "split", "repaired_outer", "repaired_inner")
+    path = store_path(spark, "three-way-split", key)
+    split = three_way_split(current(spark, folder), fraction=fraction, seed=seed, path=path)
+    mark_stored(spark, path)
+    return split
 
 
 def items_of(spark: SparkSession, folder: str) -> DataFrame:

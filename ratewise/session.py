@@ -12,7 +12,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -36,7 +38,9 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, name: str = "stage", partition_by: str | None = None) -> DataFrame:
+def materialize(
+    df: DataFrame, name: str = "stage", partition_by: str | None = None, path: str | None = None
+) -> DataFrame:
     """Write ``df`` as Parquet under the checkpoint folder and return a DataFrame reading it.
 
     Cuts the lineage of multi-stage jobs (splits, iterative fits) so that
@@ -44,10 +48,12 @@ def materialize(df: DataFrame, name: str = "stage", partition_by: str | None = N
     data is computed once (a checkpoint of an uncached plan computes it
     twice), and later reads prune columns and push filters into the scan.
     With ``partition_by`` the table is stored one folder per value of that
-    column, so a filter on it reads only the matching folders.
+    column, so a filter on it reads only the matching folders.  ``path``
+    names a new folder to write instead of a fresh one under the
+    checkpoint folder.
     """
     spark = df.sparkSession
-    path = scratch_path(spark, name)
+    path = path or scratch_path(spark, name)
     writer = df.write.partitionBy(partition_by) if partition_by else df.write
     writer.parquet(path)
     if partition_by:
@@ -68,3 +74,44 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "ratew
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
+
+
+def files_fingerprint(spark: SparkSession, path: str) -> str:
+    """A short text that changes whenever a file under ``path`` is added, removed or rewritten.
+
+    Built from the listing only (path, size, modification time of every
+    file, combined by a distributed XOR of their hashes); no file content
+    is read.
+    """
+    listing = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
+    row = listing.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("h"),
+    ).first()
+    return f"{int(row['n'])}-{int(row['h'] or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
+
+
+def stored_table(spark: SparkSession, family: str, key: str) -> DataFrame | None:
+    """A complete table stored earlier for ``key`` (see :func:`mark_stored`), or None.
+
+    Only a table whose marker was written after its write committed
+    counts, so a run that failed half-way is never read.
+    """
+    pattern = f"{checkpoint_root(spark).rstrip('/')}/{family}/{key}--*.done"
+    try:
+        marks = spark.read.parquet(pattern).select("table_path").collect()
+    except AnalysisException:
+        return None
+    if not marks:
+        return None
+    return spark.read.parquet(sorted(r["table_path"] for r in marks)[0])
+
+
+def store_path(spark: SparkSession, family: str, key: str) -> str:
+    """A new folder for a table stored under ``key``; call :func:`mark_stored` once it is written."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{family}/{key}--{uuid.uuid4().hex}"
+
+
+def mark_stored(spark: SparkSession, path: str) -> None:
+    """Record that the table at ``path`` (from :func:`store_path`) is complete."""
+    spark.createDataFrame([(path,)], "table_path string").coalesce(1).write.parquet(f"{path}.done")
