@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewise.sources.archives import archive_lines
+from ratewise.sources.archives import archive_lines, unreadable_archives
 from ratewise.sources.exports import parse_catalogue_lines, parse_rating_lines
 
 RATINGS_MEMBER = "/ratings.dat"
@@ -61,8 +61,6 @@ def write_archive_load(unpacked: DataFrame, path: str) -> dict[str, str]:
 
     ``unpacked`` should be materialised so the archives are opened once.
     """
-    from ratewise.sources.archives import unreadable_archives
-
     out = {
         "ratings": f"{path}/ratings",
         "catalogue": f"{path}/catalogue",
