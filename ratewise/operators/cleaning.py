@@ -109,17 +109,22 @@ def write_clean_log(log: DataFrame, path: str) -> dict[str, str]:
 
 
 def merge_into_table(spark, path: str, batch: DataFrame, quarantine_path: str | None = None) -> DataFrame:
-    """Upsert a batch of log rows into the current-ratings table stored at ``path``.
-
-    The merged result is first written to the checkpoint folder, which cuts
-    its lineage from the files at ``path``; only then is the table at
-    ``path`` replaced.  Invalid batch rows go to ``quarantine_path``.
+    """Upsert a batch of log rows into the current-ratings table stored at ``path``, by key.
+
+    The table is merged on read: the batch's valid rows (its current row
+    per key) are appended to ``path`` and :func:`read_current_table` keeps
+    the greatest (ts, ingested_at, rating) per key, so a batch row replaces
+    the stored one exactly when it is newer.  No stored file is rewritten
+    or removed, a merge that fails leaves the table as it was, and merging
+    the same batch again changes nothing.  Invalid batch rows are appended
+    to ``quarantine_path`` with their reason.
     """
-    from ratewise.session import materialize
-
-    existing = spark.read.parquet(path).select(*LOG_COLUMNS)
-    merged = materialize(merge_current(existing, batch))
+    current_ratings(batch).select(*LOG_COLUMNS).write.mode("append").parquet(path)
     if quarantine_path is not None:
         invalid_rows(batch).write.mode("append").parquet(quarantine_path)
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return read_current_table(spark, path)
+
+
+def read_current_table(spark, path: str) -> DataFrame:
+    """The current-ratings table at ``path``: the current row of every key among its stored rows."""
+    return current_ratings(spark.read.parquet(path).select(*LOG_COLUMNS))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewise.operators.cleaning import current_ratings
-from ratewise.operators.splitting import three_way_split
-from ratewise.session import files_fingerprint, mark_stored, materialize, store_path, stored_table
+from ratewise.operators.splitting import split_report, three_way_split
+from ratewise.session import files_fingerprint, mark_stored, materialize, store_path, stored_path, stored_table
 from ratewise.sources.tables import catalogue, rating_log, table_path
 
 # The current ratings R in SQL: valid rows, the greatest (ts, ingested_at,
@@ -41,26 +41,39 @@ def current_materialized(spark: SparkSession, folder: str) -> DataFrame:
 SPLIT_RULES = "clean-v1-split-v2"
 
 
+def _split_key(spark: SparkSession, folder: str, fraction: float, seed: int) -> str:
+    fingerprint = files_fingerprint(spark, table_path(folder, "film_ratings"))
+    return f"{SPLIT_RULES}-f{fraction}-s{seed}-{fingerprint}"
+
+
 def split_of(spark: SparkSession, folder: str, fraction: float = 0.1, seed: int = 1) -> DataFrame:
     """The three-way split of R, stored once per rating log and reused by every model job.
 
     The split is a pure function of the rating log and its parameters, and
     every tuning, evaluation and ranking job starts from it, so it is
-    written once under the checkpoint folder, keyed by a fingerprint of the
-    log's files, the parameters and the rules' version, and read back by
-    later jobs instead of being rebuilt.  Any change to the log's files
-    changes the key, so a stale split is never read.
+    written once under the checkpoint folder (partitioned by split, with
+    its size report beside it), keyed by a fingerprint of the log's files,
+    the parameters and the rules' version, and read back by later jobs
+    instead of being rebuilt.  Any change to the log's files changes the
+    key, so a stale split is never read.
     """
-    fingerprint = files_fingerprint(spark, table_path(folder, "film_ratings"))
-    key = f"{SPLIT_RULES}-f{fraction}-s{seed}-{fingerprint}"
+    key = _split_key(spark, folder, fraction, seed)
     stored = stored_table(spark, "three-way-split", key)
     if stored is not None:
         return stored.select("user_id", "item_id", "rating", "ts", "split", "repaired_outer", "repaired_inner")
     path = store_path(spark, "three-way-split", key)
     split = three_way_split(current(spark, folder), fraction=fraction, seed=seed, path=path)
+    split_report(split).write.parquet(f"{path}.report")
     mark_stored(spark, path)
     return split
 
 
+def split_report_of(spark: SparkSession, folder: str, fraction: float = 0.1, seed: int = 1) -> DataFrame:
+    """Rows per split and repaired rows, as reported when the stored split was written."""
+    split_of(spark, folder, fraction, seed)
+    path = stored_path(spark, "three-way-split", _split_key(spark, folder, fraction, seed))
+    return spark.read.parquet(f"{path}.report")
+
+
 def items_of(spark: SparkSession, folder: str) -> DataFrame:
     return catalogue(spark, folder)

@@ -11,7 +11,7 @@ from ratewise.operators.splitting import (
     repair_holdout,
     stratified_split,
 )
-from ratewise.plans.common import CURRENT_RATINGS_CTE, current_materialized, split_of
+from ratewise.plans.common import CURRENT_RATINGS_CTE, current_materialized, split_of, split_report_of
 from ratewise.session import materialize
 
 
@@ -125,7 +125,7 @@ THREE_WAY_SPLIT_SQL = f"WITH {SPLIT_CTES}\nSELECT user_id, item_id, rating, ts,
 
 
 def split_report_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Split sizes and repaired counts of the three-way split."""
-    from ratewise.operators.splitting import split_report
-
-    return split_report(split_of(spark, folder)).orderBy(F.col("split"))
+    """Split sizes and repaired counts of the three-way split, as written beside the stored split."""
+    return split_report_of(spark, folder).select(
+        "split", "n_rows", "n_repaired_outer", "n_repaired_inner"
+    ).orderBy(F.col("split"))

@@ -91,8 +91,8 @@ def files_fingerprint(spark: SparkSession, path: str) -> str:
     return f"{int(row['n'])}-{int(row['h'] or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
 
 
-def stored_table(spark: SparkSession, family: str, key: str) -> DataFrame | None:
-    """A complete table stored earlier for ``key`` (see :func:`mark_stored`), or None.
+def stored_path(spark: SparkSession, family: str, key: str) -> str | None:
+    """The folder of a complete table stored earlier for ``key`` (see :func:`mark_stored`), or None.
 
     Only a table whose marker was written after its write committed
     counts, so a run that failed half-way is never read.
@@ -102,9 +102,13 @@ def stored_table(spark: SparkSession, family: str, key: str) -> DataFrame | None
         marks = spark.read.parquet(pattern).select("table_path").collect()
     except AnalysisException:
         return None
-    if not marks:
-        return None
-    return spark.read.parquet(sorted(r["table_path"] for r in marks)[0])
+    return sorted(r["table_path"] for r in marks)[0] if marks else None
+
+
+def stored_table(spark: SparkSession, family: str, key: str) -> DataFrame | None:
+    """The complete table stored earlier for ``key``, or None."""
+    path = stored_path(spark, family, key)
+    return spark.read.parquet(path) if path else None
 
 
 def store_path(spark: SparkSession, family: str, key: str) -> str:
