@@ -55,7 +55,9 @@ def split_of(spark: SparkSession, folder: str, fraction: float = 0.1, seed: int
     its size report beside it), keyed by a fingerprint of the log's files,
     the parameters and the rules' version, and read back by later jobs
     instead of being rebuilt.  Any change to the log's files changes the
-    key, so a stale split is never read.
+    key, so a stale split is never read.  The store lives in the
+    application's checkpoint folder, so reuse spans the jobs of one
+    application.
     """
     key = _split_key(spark, folder, fraction, seed)
     stored = stored_table(spark, "three-way-split", key)
