@@ -11,12 +11,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import weakref
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: The folder behind each table that this process materialised and has not released yet.
+_stage_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the session's reliable checkpoint folder, setting one only if unset."""
     sc = spark.sparkContext
@@ -56,7 +61,23 @@ def materialize(
     path = path or scratch_path(spark, name)
     writer = df.write.partitionBy(partition_by) if partition_by else df.write
     writer.parquet(path)
-    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+    table = spark.read.schema(df.schema).parquet(path).select(*df.columns)
+    _stage_folders[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete the stored files of tables that :func:`materialize` returned in this process.
+
+    Call it once nothing will read them again, such as for the previous
+    sweep of an iterative job.  Any other DataFrame is left alone.
+    """
+    for table in tables:
+        path = _stage_folders.pop(table, None)
+        if path:
+            jvm = table.sparkSession._jvm
+            folder = jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "ratewise") -> SparkSession:
