@@ -104,16 +104,19 @@ def _differing_rows(texts: DataFrame, copies: DataFrame, chunk_bytes: int) -> Da
     a group of any size spreads over many tasks.
     """
     salts = F.expr(f"group_size div {COPIES_PER_SALT} + 1")
-    own = _chunks(
-        texts.select("row", "n_bytes", "data").join(copies.withColumn("salt", F.pmod(F.xxhash64("row"), salts)), "row"),
-        chunk_bytes,
-    ).select("row", "kept_row", "salt", "chunk", "data")
-    kept = copies.groupBy("kept_row").agg(F.max("group_size").alias("group_size"))
-    kept = kept.select("kept_row", F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)).alias("salt"))
-    theirs = _chunks(
-        texts.select(F.col("row").alias("kept_row"), "n_bytes", "data").join(kept, "kept_row"), chunk_bytes
-    ).select("kept_row", "salt", "chunk", F.col("data").alias("kept_data"))
-    return own.join(theirs, ["kept_row", "salt", "chunk"]).where("data != kept_data").select("row").distinct()
+    own = copies.select("row", "kept_row", F.pmod(F.xxhash64("row"), salts).alias("salt"), F.lit(False).alias("stays"))
+    kept = copies.groupBy("kept_row").agg(F.max("group_size").alias("group_size")).select(
+        F.col("kept_row").alias("row"), "kept_row", F.lit(None).cast("long").alias("salt"), F.lit(True).alias("stays"), salts.alias("salts")
+    )
+    compared = materialize(
+        texts.select("row", "n_bytes", "data").join(own.unionByName(kept, allowMissingColumns=True), "row"), "compared-texts"
+    )
+    theirs = compared.where("stays").withColumn("salt", F.explode(F.expr("sequence(0L, salts - 1)")))
+    sides = (
+        _chunks(compared.where("not stays"), chunk_bytes).select("row", "kept_row", "salt", "chunk", "data"),
+        _chunks(theirs, chunk_bytes).select("kept_row", "salt", "chunk", F.col("data").alias("kept_data")),
+    )
+    return sides[0].join(sides[1], ["kept_row", "salt", "chunk"]).where("data != kept_data").select("row").distinct()
 
 
 def exact_duplicates(
@@ -148,7 +151,10 @@ def exact_duplicates(
         key = ["n_bytes", "a", "b"]
         first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
         groups = unresolved.groupBy(*key).agg(first.alias("first"), F.count(F.lit(1)).alias("group_size"))
-        groups = groups.select(*key, F.col("first.row").alias("kept_row"), F.col("first.doc_id").alias("keep_id"), "group_size")
+        groups = materialize(  # a table of its own, so that the join below can split a group of very many copies
+            groups.select(*key, F.col("first.row").alias("kept_row"), F.col("first.doc_id").alias("keep_id"), "group_size"),
+            "groups",
+        )
         assigned = materialize(unresolved.join(groups, key), "assigned")
         copies = assigned.where("row != kept_row").select("row", "kept_row", "group_size")
         differing = materialize(_differing_rows(texts, copies, chunk_bytes), "collisions")
