@@ -38,8 +38,8 @@ MIX = np.uint64(0xD6E8FEB86659FD93)
 BLOCK = 1 << 19
 POSITION_BITS = 21
 
-#: Different segments of one anchor that one task still sorts, and segments sorted at a time.
-SORTED_SEGMENTS = 2048
+#: Different segments of one anchor that one task still sorts (about 100 MB), and segments sorted at a time.
+SORTED_SEGMENTS = 1 << 16
 SORT_BATCH = 8192
 
 
@@ -175,10 +175,13 @@ def _sort(length: int):
         group = np.unique(batch["anchor"].to_numpy(np.int64), return_inverse=True)[1]
         hits = induce(rows, batch["segment"].str.len().to_numpy(np.int64), group, to_anchor, length)
         row, distance = np.nonzero(hits)
-        own = batch.iloc[row]
-        return pd.DataFrame(
-            {"id": own["id"], "hash": own["hash"], "at": own["at"] + own["to_anchor"] - distance, "windows": 1}
-        )
+        new = np.ones(len(row), bool)
+        new[1:] = (row[1:] != row[:-1]) | (distance[1:] != distance[:-1] + 1)
+        first = np.flatnonzero(new)
+        windows = np.diff(np.append(first, len(row)))
+        own = batch.iloc[row[first]]
+        at = own["at"] + own["to_anchor"] - distance[first] - windows + 1
+        return pd.DataFrame({"id": own["id"], "hash": own["hash"], "at": at, "windows": windows})
 
     def sort(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[pd.DataFrame] = []
@@ -247,15 +250,16 @@ def repeated_stretches(docs: DataFrame, length: int = 200, sorted_segments: int
         "segments",
     )
     found = scanned.where("anchor is not null")
-    anchors = (
+    anchors = materialize(  # a table of its own, so that the join below can split an anchor with very many rows
         found.groupBy("anchor")
         .agg(F.sum("copies").alias("n"), F.min("digest").alias("low"), F.max("digest").alias("high"))
         .where("n > 1")
-        .select("anchor", (F.col("low") != F.col("high")).alias("differ"))
+        .select("anchor", (F.col("low") != F.col("high")).alias("differ")),
+        "repeated-anchors",
     )
     shared = materialize(found.join(anchors, "anchor"), "shared-segments")
     known = materialize(scanned.where("anchor is null").select(stretch), "known-stretches")
-    release(scanned)
+    release(scanned, anchors)
 
     contents = materialize(
         shared.where("differ")
