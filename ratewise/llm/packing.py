@@ -25,6 +25,9 @@ from pyspark.sql import functions as F
 from ratewise.llm.bpe import encode_text, load_encoding
 from ratewise.session import materialize
 
+#: Documents tokenised at a time in a task; more would only take memory.
+BATCH_ROWS = 1000
+
 
 def token_pieces(docs: DataFrame, rank_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """Tokenise documents and cut those with more than ``capacity`` tokens.
@@ -39,7 +42,7 @@ def token_pieces(docs: DataFrame, rank_file: str, capacity: int = 2048, end_id:
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoding = load_encoding(rank_file)
-        for batch in batches:
+        for batch in (rows[i : i + BATCH_ROWS] for rows in batches for i in range(0, len(rows), BATCH_ROWS)):
             found: dict[str, list] = {"row": [], "piece": [], "start": [], "length": [], "ids": []}
             for row, text in enumerate(batch["text"]):
                 ids = encode_text(encoding, text) + end

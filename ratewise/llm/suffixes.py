@@ -113,13 +113,14 @@ def _scan(length: int):
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sizes = batch["data"].str.len().to_numpy()
-            begins = np.cumsum(sizes) - sizes
+            ends = np.cumsum(batch["data"].str.len().to_numpy())
+            begins = np.append(0, ends[:-1])
             data = np.frombuffer(b"".join(batch["data"]), np.uint8)
-            owners = np.repeat(np.arange(len(batch), dtype=np.int32), sizes)
             for low in range(0, len(data) - length + 1, BLOCK):
-                block = slice(low, low + BLOCK + length - 1)
-                owner = owners[block]
+                block = slice(low, min(low + BLOCK + length - 1, len(data)))
+                first, last = np.searchsorted(ends, (low, block.stop - 1), "right")
+                inside = np.diff(np.minimum(ends[first : last + 1], block.stop), prepend=low)
+                owner = np.repeat(np.arange(first, last + 1, dtype=np.int32), inside)
                 for part in _combined(segments(data[block], owner, length), owner):
                     row = owner[part["at"].to_numpy()]
                     part = part.reindex(columns=["at", "windows", "to_anchor", "copies", "anchor", "digest"])
