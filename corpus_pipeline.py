@@ -64,7 +64,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack all documents into sequences of at most 2048 tokens."""
-    return best_fit(materialize(token_pieces(docs, tokenizer_file("byte_bpe_50k.tiktoken")), "pieces"))
+    return best_fit(token_pieces(docs, tokenizer_file("byte_bpe_50k.tiktoken")))
 
 
 STAGES = [

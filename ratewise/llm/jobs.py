@@ -35,8 +35,7 @@ def _id_part(parts: int) -> Column:
 def pack_documents_job(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of every document goes in sequences of 2048 tokens."""
     pieces = packing.token_pieces(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
-    slim = materialize(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pieces")
-    return packing.best_fit(slim)
+    return packing.best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def remove_repeats_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -101,8 +101,12 @@ def best_fit(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     is filled without gaps from offset 0.  An empty table gives no rows.
     """
     order = [F.desc("length"), "doc_id", "piece"]
-    ranked = materialize(
-        pieces.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("place", F.monotonically_increasing_id()),
+    stored = materialize(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
+    ranked = materialize(  # without the token ids, which need not be sorted
+        stored.select("_row", "doc_id", "piece", "length")
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .select("_row", "length", F.monotonically_increasing_id().alias("place")),
         "ranked-pieces",
     )
     runs = (
@@ -122,7 +126,8 @@ def best_fit(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         start, sequence, offset = moves[np.searchsorted(moves[:, 0], rank, "right") - 1].T
         return pd.DataFrame({"sequence_id": sequence + rank - start, "offset": offset})
 
-    return ranked.withColumn("at", places("place")).select(*pieces.columns, "at.sequence_id", "at.offset")
+    placed = ranked.select("_row", places("place").alias("_at"))
+    return stored.join(placed, "_row").select(*pieces.columns, "_at.sequence_id", "_at.offset")
 
 
 def sequences(placed: DataFrame) -> DataFrame:
