@@ -16,7 +16,7 @@ from ratewise.llm.jobs import table, tokenizer_file
 from ratewise.llm.packing import best_fit, token_pieces
 from ratewise.llm.quality import score_documents
 from ratewise.llm.simhash import near_duplicates
-from ratewise.llm.suffixes import remove_repeats, whole_characters
+from ratewise.llm.suffixes import remove_repeats
 from ratewise.session import materialize, release
 
 
@@ -53,11 +53,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut strings of 200 bytes that occur more than once out of all texts.
 
-    A character that a cut goes through is removed as a whole.  Documents of
-    which nothing is left stay, with an empty text.
+    Documents of which nothing is left stay, with an empty text.
     """
-    cleaned = remove_repeats(docs, 200, carried=tuple(docs.columns))
-    text = whole_characters(F.col("kept_bytes"))
+    cleaned = remove_repeats(docs, 200, carried=tuple(docs.columns), whole_characters=True)
+    text = F.col("kept_bytes").cast("string")
     changed = {"text": text, "n_chars": F.length(text).cast("long")}
     return cleaned.select(*[changed.get(name, F.col("carried").getField(name)).alias(name) for name in docs.columns])
 

@@ -25,7 +25,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.session import materialize, release
@@ -200,7 +200,13 @@ def _sort(length: int):
     return sort
 
 
-def _without(length: int):
+def _whole_characters(text: bytes, covered: np.ndarray) -> np.ndarray:
+    """``covered``, widened to all bytes of every character that it touches."""
+    first = np.flatnonzero(np.frombuffer(text, np.uint8) & 0xC0 != 0x80)
+    return np.repeat(np.logical_or.reduceat(covered, first), np.diff(first, append=len(text)))
+
+
+def _without(length: int, whole_characters: bool):
     @F.pandas_udf("kept binary, n_spans long")
     def cut(data: pd.Series, stretches: pd.Series) -> pd.DataFrame:
         out = []
@@ -212,6 +218,8 @@ def _without(length: int):
             at, windows = packed >> 31, packed & ((1 << 31) - 1)
             edges = np.bincount(at, minlength=len(text) + 1) - np.bincount(at + windows + length - 1, minlength=len(text) + 1)
             covered = np.cumsum(edges[:-1]) > 0
+            if whole_characters:
+                covered = _whole_characters(text, covered)
             n_spans = int(covered[0]) + int(np.count_nonzero(covered[1:] & ~covered[:-1]))
             out.append((np.frombuffer(text, np.uint8)[~covered].tobytes(), n_spans))
         return pd.DataFrame(out, columns=["kept", "n_spans"])
@@ -219,16 +227,6 @@ def _without(length: int):
     return cut
 
 
-def whole_characters(data: Column) -> Column:
-    """UTF-8 bytes as text, without what is left of characters that were cut through."""
-
-    @F.pandas_udf("string")
-    def text(values: pd.Series) -> pd.Series:
-        return values.map(lambda value: value.decode("utf-8", "ignore"), na_action="ignore")
-
-    return text(data)
-
-
 def _keyed(docs: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
     """Rows with a key that only equal texts share: such rows lose the same bytes."""
     data = F.coalesce("text", F.lit("")).cast("binary")
@@ -295,7 +293,9 @@ def repeated_stretches(docs: DataFrame, length: int = 200, sorted_segments: int
     return known.unionByName(shared.where("not differ").select(stretch)).unionByName(equal).unionByName(induced).unionByName(split)
 
 
-def remove_repeats(docs: DataFrame, length: int = 200, carried: tuple[str, ...] = ()) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 200, carried: tuple[str, ...] = (), whole_characters: bool = False
+) -> DataFrame:
     """Remove every byte covered by a ``length``-byte string that also starts elsewhere in ``docs``.
 
     Returns a row per row of ``docs``: ``doc_id``, ``n_bytes``, ``n_removed``,
@@ -303,13 +303,15 @@ def remove_repeats(docs: DataFrame, length: int = 200, carried: tuple[str, ...]
     bytes put together.  Texts count as UTF-8 bytes, and a null text is
     empty.  Matches never go from one row into another; repeated rows match
     each other.  Other columns are ignored but for those named in
-    ``carried``, which come along in a struct of that name.
+    ``carried``, which come along in a struct of that name.  With
+    ``whole_characters``, a character that a cut goes through goes as a
+    whole, so that ``kept_bytes`` is text again.
     """
     packed = F.shiftleft("at", 31) + F.col("windows")
     stretches = repeated_stretches(docs, length).groupBy("id", "hash").agg(F.collect_list(packed).alias("stretches"))
     more = ["carried"] if carried else []
     cut = _keyed(docs, carried).join(stretches, ["id", "hash"], "left").select(
-        "doc_id", *more, F.octet_length("data").cast("long").alias("n_bytes"), _without(length)("data", "stretches").alias("cut")
+        "doc_id", *more, F.octet_length("data").cast("long").alias("n_bytes"), _without(length, whole_characters)("data", "stretches").alias("cut")
     )
     return cut.select(
         "doc_id",

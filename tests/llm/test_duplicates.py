@@ -115,6 +115,14 @@ def test_repeated_strings(docs, texts, monkeypatch, sorted_segments):
     assert Counter(tuple(bytes(r[c]) if c == "kept_bytes" else r[c] for c in columns) for r in found) == expected
 
 
+def test_cuts_spare_no_half_characters(spark):
+    # Made up: the repeated bytes start and end inside characters.
+    docs = spark.createDataFrame([(1, "aé" + "x" * 198 + "ü"), (2, "bĩ" + "x" * 198 + "ý")], "doc_id long, text string")
+    assert "é".encode()[1:] == "ĩ".encode()[1:]
+    kept = {r["doc_id"]: bytes(r["kept_bytes"]).decode() for r in suffixes.remove_repeats(docs, whole_characters=True).collect()}
+    assert kept == {1: "a", 2: "b"}
+
+
 def test_empty_tables(no_docs):
     assert exact.exact_duplicates(no_docs).count() == 0
     assert near_duplicates(no_docs).count() == 0
