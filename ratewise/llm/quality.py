@@ -21,7 +21,7 @@ from ratewise.session import materialize
 BYTE_GROUPS = (
     b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" ", b"\n", b".", b",", b"!?", b"|",
     b"#*$%&<>", b"\"'()-:;", bytes(range(128, 256)),
-)
+)
 _GROUP_OF = np.zeros((256, len(BYTE_GROUPS)))
 for _i, _group in enumerate(BYTE_GROUPS):
     _GROUP_OF[list(_group), _i] = 1
