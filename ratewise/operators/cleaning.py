@@ -5,9 +5,10 @@ a later ``ts``), null keys and off-scale ratings.  The *current* rating of a
 (user, item) pair is its valid row with the greatest (ts, ingested_at,
 rating); this is the input of every analysis job.
 
-At scale the current table is one hash aggregate on (user_id, item_id):
-the key is almost unique, so partial aggregation neither helps nor hurts,
-and no key can be hot (a user rates an item once apart from re-ratings).
+The key (user_id, item_id) is almost unique, so combining rows before the
+shuffle would only sort them once more: rows are dealt out by key first and
+sorted once.  No key can be hot (a user rates an item once apart from
+re-ratings).
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratewise.sources.sinks import append_new_rows
+
 from ratewise.functions.ratings import is_valid_rating_row
 
 KEY = ["user_id", "item_id"]
@@ -32,6 +35,7 @@ def current_ratings(log: DataFrame) -> DataFrame:
     """One row per (user_id, item_id): the latest valid rating of the pair."""
     latest = (
         log.where(_valid(log))
+        .repartition(*KEY)
         .groupBy(*KEY)
         .agg(F.max(F.struct(*_VERSION)).alias("v"))
     )
@@ -121,10 +125,16 @@ def merge_into_table(spark, path: str, batch: DataFrame, quarantine_path: str |
     """
     current_ratings(batch).select(*LOG_COLUMNS).write.mode("append").parquet(path)
     if quarantine_path is not None:
-        invalid_rows(batch).write.mode("append").parquet(quarantine_path)
+        append_new_rows(invalid_rows(batch), quarantine_path)
     return read_current_table(spark, path)
 
 
 def read_current_table(spark, path: str) -> DataFrame:
     """The current-ratings table at ``path``: the current row of every key among its stored rows."""
     return current_ratings(spark.read.parquet(path).select(*LOG_COLUMNS))
+
+
+def compact_current_table(spark, path: str, new_path: str) -> DataFrame:
+    """Write the table at ``path`` to the new folder ``new_path`` with one row per key, for readers to move to."""
+    read_current_table(spark, path).write.parquet(new_path)
+    return read_current_table(spark, new_path)

@@ -39,10 +39,14 @@ def mean_rating(df: DataFrame, rating: str = "rating") -> tuple[int, float | Non
 
 
 def item_statistics(df: DataFrame, mu: float) -> DataFrame:
-    """Per item: n_i and s_i = sum(rating - mu); independent of lam."""
+    """Per item: n_i and s_i = sum(rating - mu); independent of lam.
+
+    Half stars add up without rounding, so ``mu`` is taken off the sum and
+    the result does not depend on the order of rows.
+    """
     return df.groupBy("item_id").agg(
         F.count(F.lit(1)).alias("n_i"),
-        F.sum(F.col("rating") - F.lit(mu)).alias("s_i"),
+        (F.sum("rating") - F.count(F.lit(1)) * F.lit(mu)).alias("s_i"),
     )
 
 

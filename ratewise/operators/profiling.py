@@ -130,14 +130,13 @@ def silverman_bandwidth(n: int, sd: float | None, iqr: float | None, first: floa
     return 0.9 * spread * n ** (-0.2)
 
 
-def kernel_density(values: DataFrame, column: str = "x", points: int = 512, reach: float = 10.0) -> DataFrame:
+def kernel_density(values: DataFrame, column: str = "x", points: int = 512) -> DataFrame:
     """Gaussian kernel density of ``column`` at ``points`` evenly spaced points.
 
     The grid runs from the minimum to the maximum inclusive.  Values are
     first collapsed to distinct values with weights, and each distinct
-    value adds its kernel to the grid points within ``reach`` bandwidths,
-    where the Gaussian is below 1e-21 of its peak, so the work depends on
-    the number of distinct values, not on the number of rows.
+    value adds its kernel to every grid point, so the work depends on the
+    number of distinct values, not on the number of rows.
     """
     x = F.col(column).cast("double")
     quart = F.percentile(x, [0.25, 0.75])
@@ -155,18 +154,12 @@ def kernel_density(values: DataFrame, column: str = "x", points: int = 512, reac
     h = silverman_bandwidth(n, stats["sd"], stats["iqr"], lo)
     step = (hi - lo) / (points - 1)
     weighted = values.where(x.isNotNull()).groupBy(x.alias("v")).agg(F.count(F.lit(1)).alias("w"))
-    if step > 0:
-        first = F.greatest(F.lit(1), (F.ceil((F.col("v") - F.lit(reach * h) - F.lit(lo)) / F.lit(step)) + 1).cast("int"))
-        last = F.least(F.lit(points), (F.floor((F.col("v") + F.lit(reach * h) - F.lit(lo)) / F.lit(step)) + 1).cast("int"))
-    else:
-        first, last = F.lit(1), F.lit(points)
     grid_x = F.when(F.col("i") == F.lit(points), F.lit(hi)).otherwise(
         F.lit(lo) + (F.col("i") - 1).cast("double") * F.lit(step)
     )
     norm = 1.0 / (n * h * math.sqrt(2 * math.pi))
     contributions = (
-        weighted.where(first <= last)
-        .select("v", "w", F.explode(F.sequence(first, last)).alias("i"))
+        weighted.select("v", "w", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("i"))
         .withColumn("g", grid_x)
         .select(
             "i",

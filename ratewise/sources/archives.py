@@ -10,7 +10,10 @@ first, since one stored file of archives is otherwise read by one task.
 from __future__ import annotations
 
 import io
+import lzma
+import struct
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -31,6 +34,20 @@ UNPACKED_SCHEMA = T.StructType(
 
 _BATCH_LINES = 50_000
 
+#: What the standard library raises for truncated, corrupt, encrypted or unsupported archives.
+_UNREADABLE = (
+    zipfile.BadZipFile,
+    zipfile.LargeZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    struct.error,
+    EOFError,
+    OSError,
+    ValueError,
+    RuntimeError,
+    LookupError,
+)
+
 
 def _member_lines(data: bytes) -> list[str]:
     """Split a member on LF; a final empty piece after the last LF is not a line."""
@@ -65,7 +82,7 @@ def _unpack_one(archive_id: int, path: str, content: bytes) -> Iterator[pd.DataF
         broken = archive.testzip()
         if broken is not None:
             raise zipfile.BadZipFile(f"bad member {broken}")
-    except (zipfile.BadZipFile, zipfile.LargeZipFile, EOFError, OSError, ValueError, NotImplementedError) as exc:
+    except _UNREADABLE as exc:
         yield _error_row(archive_id, path, exc)
         return
     with archive:

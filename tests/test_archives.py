@@ -5,7 +5,9 @@ import zipfile
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from ratewise.functions.text import parse_decimal, parse_long
 from ratewise.operators.ingest import ingest_archives
 from ratewise.sources.archives import archive_lines, unpack_archives, unreadable_archives
 from ratewise.sources.tables import ARCHIVE_SCHEMA
@@ -62,3 +64,22 @@ def test_load_joins_titles_of_the_same_archive(archives):
         (1, 6, 4, 30, 2.0, None),
         (2, 1, 5, 10, 1.0, None),
     ]
+
+
+def test_damaged_and_encrypted_archives_are_listed(spark):
+    """Every archive either loads whole or is listed; none stops the load."""
+    good = _zip({"export/ratings.dat": RATINGS, "export/movies.dat": MOVIES})
+    # Made up: copies with one byte flipped each, and one marked as encrypted.
+    damaged = [good[:i] + bytes([good[i] ^ 0xFF]) + good[i + 1 :] for i in range(0, len(good), 7)]
+    flags = good.index(b"PK\x01\x02") + 8
+    damaged.append(good[:6] + b"\x01" + good[7:flags] + b"\x01" + good[flags + 1 :])
+    rows = [(i, f"{i}.zip", datetime(2024, 1, 1), bytearray(data)) for i, data in enumerate([good, *damaged])]
+    unpacked = unpack_archives(spark.createDataFrame(rows, ARCHIVE_SCHEMA)).select("archive_id", "error").collect()
+    listed = {r["archive_id"] for r in unpacked if r["error"]}
+    loaded = {r["archive_id"] for r in unpacked if not r["error"]}
+    assert 0 in loaded and len(damaged) in listed and len(listed) > 10 and not listed & loaded
+
+
+def test_too_long_numbers_do_not_parse(spark):
+    row = spark.createDataFrame([("9" * 400,)], "x string").select(parse_decimal(F.col("x")), parse_long(F.col("x"))).first()
+    assert tuple(row) == (None, None)

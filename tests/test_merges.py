@@ -4,7 +4,7 @@ import datetime as dt
 import os
 
 from ratewise.operators.catalogue import merge_catalogue_table, read_catalogue_table
-from ratewise.operators.cleaning import merge_into_table, read_current_table
+from ratewise.operators.cleaning import compact_current_table, merge_into_table, read_current_table
 from ratewise.sources.exports import parse_catalogue_lines
 from ratewise.streaming.batches import read_batches, write_batch
 
@@ -35,8 +35,12 @@ def test_rating_merge_replaces_by_key_and_keeps_files(spark, tmp_folder):
     assert sorted(tuple(r)[:4] for r in merged.collect()) == expected
     assert before <= _files(table)
     assert spark.read.parquet(f"{tmp_folder}/bad").count() == 2
-    merge_into_table(spark, table, batch)
+    merge_into_table(spark, table, batch, quarantine_path=f"{tmp_folder}/bad")
     assert sorted(tuple(r)[:4] for r in read_current_table(spark, table).collect()) == expected
+    assert spark.read.parquet(f"{tmp_folder}/bad").count() == 2
+    compact = compact_current_table(spark, table, f"{tmp_folder}/compact")
+    assert sorted(tuple(r)[:4] for r in compact.collect()) == expected
+    assert spark.read.parquet(f"{tmp_folder}/compact").count() == 3
 
 
 def test_catalogue_merge_keeps_latest_line_per_item(spark, tmp_folder):
@@ -46,7 +50,7 @@ def test_catalogue_merge_keeps_latest_line_per_item(spark, tmp_folder):
     table = f"{tmp_folder}/catalogue"
     merge_catalogue_table(spark, table, parse_catalogue_lines(first), quarantine_path=f"{tmp_folder}/q")
     merge_catalogue_table(spark, table, parse_catalogue_lines(later), quarantine_path=f"{tmp_folder}/q")
-    merge_catalogue_table(spark, table, parse_catalogue_lines(first))
+    merge_catalogue_table(spark, table, parse_catalogue_lines(first), quarantine_path=f"{tmp_folder}/q")
     rows = {r["item_id"]: (r["title"], r["genres"]) for r in read_catalogue_table(spark, table).collect()}
     assert rows == {10: ("New Title (1991)", "Drama|War"), 11: ("Other (2000)", "")}
     assert [tuple(r) for r in spark.read.parquet(f"{tmp_folder}/q").collect()] == [(2, "a.dat", 2)]
