@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.operators.effects import mean_rating
-from ratewise.session import materialize
+from ratewise.session import materialize, release
 
 
 class NotConverged(RuntimeError):
@@ -67,7 +67,7 @@ def fit_joint_effects(
     items = materialize(residuals.select("item_id").distinct().select("item_id", F.lit(0).cast("bigint").alias("n"), F.lit(0.0).alias("effect")))
     users = materialize(residuals.select("user_id").distinct().select("user_id", F.lit(0).cast("bigint").alias("n"), F.lit(0.0).alias("effect")))
     n_keys = items.count() + users.count()
-    previous_change = None
+    stored, previous_change = (items, users), None
     for _ in range(max_sweeps):
         fitted_items = materialize(_block_update(residuals, users.withColumnRenamed("effect", "b_u"), "user_id", "b_u", "item_id", lam))
         fitted_users = materialize(_block_update(residuals, fitted_items.withColumnRenamed("effect", "b_i"), "item_id", "b_i", "user_id", lam))
@@ -78,6 +78,8 @@ def fit_joint_effects(
         new_users = fitted_users.withColumn("effect", F.col("effect") - F.lit(shift))
         change = max(_largest_change(new_items, items, "item_id"), _largest_change(new_users, users, "user_id"))
         items, users = new_items, new_users
+        release(*stored)  # the sweep before
+        stored = fitted_items, fitted_users
         if change == 0.0:
             break
         if previous_change:
