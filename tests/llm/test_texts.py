@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -47,7 +48,7 @@ def test_quality_of_unseen_texts(spark, docs, no_docs):
 
 
 def test_isotonic_fit():
-    at, value = quality.isotonic(*map(__import__("numpy").array, ([1.0, 2, 3, 4, 4], [0.0, 1, 0, 1, 1])))
+    at, value = quality.isotonic(np.array([1.0, 2, 3, 4, 4]), np.array([0.0, 1, 0, 1, 1]))
     assert at.tolist() == [1, 2.5, 4] and value.tolist() == [0, 0.5, 1]
 
 
