@@ -1,4 +1,4 @@
-"""Places in an order over a whole table, and top lists that leave out what a user knows.
+"""Top lists that leave out what a user has already rated.
 
 In an additive model the order of items is the same for every user, so a
 user's list needs no scores of all items: it is the order's first gaps
@@ -7,32 +7,12 @@ between the places of the items that the user has rated.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.operators.effects import fit_effects
 from ratewise.operators.evaluation import split_parts
-from ratewise.session import materialize
-
-# monotonically_increasing_id keeps the partition above this bit and the row within it below.
-_ROW_BITS = 33
-
-
-def with_position(df: DataFrame, *order: Column | str, name: str = "position") -> DataFrame:
-    """Add ``name``: each row's place in ``order``, from 1 and without gaps.
-
-    Rows are range-sorted across the cluster.  A row's place is its place in
-    its own range plus the sizes of the ranges before, and only those sizes,
-    one number per range, meet in one task.
-    """
-    placed = materialize(
-        df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_place", F.monotonically_increasing_id())
-    ).withColumn("_range", F.shiftright("_place", _ROW_BITS))
-    sizes = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
-    up_to_here = F.sum("_size").over(Window.orderBy("_range"))
-    before = sizes.select("_range", (up_to_here - F.col("_size")).alias("_before"))
-    within = F.col("_place").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    return placed.join(before, "_range").select(*df.columns, (F.col("_before") + within + 1).alias(name))
+from ratewise.operators.positions import with_position
 
 
 def first_unrated(users: DataFrame, rated: DataFrame, ranked: DataFrame, k: int = 10) -> DataFrame:

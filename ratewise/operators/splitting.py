@@ -8,10 +8,10 @@ Stratified split
     function of the row, so the split ignores partitioning and row order.
 
     A window over each stratum would push all rows through four tasks.
-    Instead rows are counted per (stratum, hash prefix) bucket, a small
-    table; buckets wholly below the cut are held out, buckets above are
-    kept, and only the one boundary bucket per stratum is ranked.  The
-    prefix length grows with the data so boundary buckets stay small.
+    Instead the last row to hold out is searched for: rows are counted by
+    the next three hex digits of their hash, and the bucket that holds the
+    cut is counted again by three more, until it is small enough to sort.
+    All rows up to that one are then held out, in one narrow pass.
 
 Repair
     Held-out rows whose user or item has no kept row are returned to the
@@ -22,90 +22,55 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from ratewise.session import materialize
+from ratewise.operators.positions import with_running_total
+from ratewise.session import materialize, release
 
 QUARTILES = (0.0, 0.25, 0.5, 0.75, 1.0)
 
-# Rows a boundary bucket should hold at most, on average.
-_BOUNDARY_ROWS = 100_000
+# Hex digits of the hash by which rows are counted at a time, and rows that one task sorts at the cut.
+_HASH_DIGITS = 32
+_DIGITS = 3
+_SORTED_ROWS = 100_000
 
-# Distinct label values up to which cut points and stratum sizes come from value counts.
-_MAX_LEVELS = 10_000
 
+def _ranked_levels(df: DataFrame, label: str) -> DataFrame:
+    """``label, n, n_valued, up_to``: rows per label value, and how many rows have that value or a smaller one."""
+    levels = df.groupBy(label).agg(F.count(F.lit(1)).alias("n"), F.count(label).alias("n_valued"))
+    return with_running_total(levels, "n_valued", label, "up_to")
 
-def quantile_cut_points(df: DataFrame, label: str = "rating", probs=QUARTILES) -> list[float]:
-    """Distinct linearly interpolated quantiles of ``label``, ascending.
-
-    Spark's exact ``percentile`` keeps a count per distinct value and
-    combines partially, which suits a label with few levels such as stars.
-    """
-    row = df.agg(F.percentile(F.col(label), list(probs)).alias("q")).first()
-    values = row["q"] if row is not None else None
-    return sorted(set(values)) if values else []
-
-
-def _interpolated(levels: list[tuple[float, int]], prob: float) -> float:
-    """The linearly interpolated quantile of a sorted (value, count) list, as ``percentile`` computes it."""
-    total = sum(c for _, c in levels)
-    position = (total - 1) * prob
-    lower, higher = math.floor(position), math.ceil(position)
 
-    def value_at(index: int) -> float:
-        seen = 0
-        for value, count in levels:
-            seen += count
-            if index < seen:
-                return value
-        return levels[-1][0]
+def _cut_points(ranked: DataFrame, label: str, probs) -> list[float]:
+    total = ranked.agg(F.max("up_to")).first()[0]
+    if not total:
+        return []
+    places = [(total - 1) * p for p in probs]
+    around = sorted({f(place) for place in places for f in (math.floor, math.ceil)})
+    found = ranked.agg(*[F.min(F.when(F.col("up_to") > i, F.col(label))).cast("double") for i in around]).first()
+    value = dict(zip(around, found))
+    cuts = set()
+    for place in places:
+        low, high = value[math.floor(place)], value[math.ceil(place)]
+        cuts.add(low + (place - math.floor(place)) * (high - low))
+    return sorted(cuts)
 
-    low, high = value_at(lower), value_at(higher)
-    if lower == higher or low == high:
-        return low
-    return (higher - position) * low + (position - lower) * high
 
-
-def label_levels(df: DataFrame, label: str, max_levels: int = _MAX_LEVELS) -> list[tuple[float | None, int]] | None:
-    """Rows per distinct label value (null included), or None if there are more than ``max_levels``."""
-    rows = df.groupBy(label).count().limit(max_levels + 1).collect()
-    if len(rows) > max_levels:
-        return None
-    return [(r[label], int(r["count"])) for r in rows]
-
-
-def _stratum_of(value, cuts: list[float]) -> int:
-    """Python twin of :func:`stratum_column` (a null value falls to the last stratum)."""
-    if len(cuts) <= 2:
-        return 1
-    if value is not None:
-        for j in range(1, len(cuts) - 1):
-            if value <= cuts[j]:
-                return j
-    return len(cuts) - 1
+def quantile_cut_points(df: DataFrame, label: str = "rating", probs=QUARTILES) -> list[float]:
+    """Distinct linearly interpolated quantiles of ``label``, ascending; nulls don't count."""
+    return _cut_points(_ranked_levels(df, label), label, probs)
 
 
 def cuts_and_sizes(df: DataFrame, label: str, probs=QUARTILES) -> tuple[list[float], dict[int, int]]:
-    """Cut points and rows per stratum.
-
-    A label with few levels (star ratings) needs one small aggregate: its
-    value counts give both exactly.  Otherwise the cut points come from
-    ``percentile`` and the sizes from a count per stratum.
-    """
-    levels = label_levels(df, label)
-    if levels is not None:
-        present = sorted((float(v), c) for v, c in levels if v is not None)
-        cuts = sorted({_interpolated(present, p) for p in probs}) if present else []
-        sizes: dict[int, int] = {}
-        for value, count in levels:
-            stratum = _stratum_of(value, cuts)
-            sizes[stratum] = sizes.get(stratum, 0) + count
-        return cuts, sizes
-    cuts = quantile_cut_points(df, label, probs)
-    counted = df.groupBy(stratum_column(F.col(label), cuts).cast("int").alias("stratum")).count().collect()
-    return cuts, {r["stratum"]: int(r["count"]) for r in counted}
+    """Cut points and rows per stratum, both from the rows per label value."""
+    ranked = _ranked_levels(df, label)
+    cuts = _cut_points(ranked, label, probs)
+    sizes = ranked.groupBy(stratum_column(F.col(label), cuts).alias("stratum")).agg(F.sum("n").alias("n")).collect()
+    return cuts, {r["stratum"]: r["n"] for r in sizes}
 
 
 def stratum_column(label: Column, cuts: list[float]) -> Column:
@@ -141,61 +106,44 @@ def stratified_split(
 
     ``keys`` must identify a row.
     """
-    keys = list(keys)
     cuts, sizes = cuts_and_sizes(df, label, probs)
-    sizes = {s: n for s, n in sizes.items() if n > 0}
     tagged = df.withColumn("stratum", stratum_column(F.col(label), cuts).cast("int")).withColumn(
-        "_h", seeded_hash(seed, keys)
-    )
-    if not sizes:
-        return tagged.drop("_h").withColumn("is_holdout", F.lit(False))
-    need = {s: holdout_size(n, fraction) for s, n in sizes.items()}
-    largest = max(sizes.values())
-    prefix = 1 if largest <= _BOUNDARY_ROWS else math.ceil(math.log(largest / _BOUNDARY_ROWS, 16))
-    prefix = min(max(prefix, 1), 32)
-    bucket = F.substring("_h", 1, prefix)
-
-    counts = tagged.groupBy("stratum", bucket.alias("bucket")).count()
-    running = Window.partitionBy("stratum").orderBy("bucket").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    need_col = _lookup(F.col("stratum"), need)
-    cumulative = counts.withColumn("cum_after", F.sum("count").over(running)).withColumn(
-        "cum_before", F.col("cum_after") - F.col("count")
-    )
-    boundary_rows = (
-        cumulative.where(F.col("cum_after") >= need_col)
-        .groupBy("stratum")
-        .agg(F.min(F.struct("bucket", "cum_before")).alias("b"))
-        .collect()
+        "_order", F.struct(seeded_hash(seed, list(keys)).alias("h"), *keys)
     )
-    boundary = {r["stratum"]: r["b"]["bucket"] for r in boundary_rows}
-    take = {r["stratum"]: need[r["stratum"]] - int(r["b"]["cum_before"]) for r in boundary_rows}
-
-    in_boundary = F.lit(False)
-    below = F.lit(False)
-    for s, b in boundary.items():
-        is_s = F.col("stratum") == F.lit(s)
-        in_boundary = in_boundary | (is_s & (bucket == F.lit(b)))
-        below = below | (is_s & (bucket < F.lit(b)))
-
-    plain = tagged.where(~in_boundary).withColumn("is_holdout", below)
-    order = Window.partitionBy("stratum").orderBy("_h", *keys)
-    edge = (
-        tagged.where(in_boundary)
-        .withColumn("_rank", F.row_number().over(order))
-        .withColumn("is_holdout", F.col("_rank") <= _lookup(F.col("stratum"), take))
-        .drop("_rank")
-    )
-    return plain.unionByName(edge).drop("_h")
-
-
-def _lookup(key: Column, mapping: dict) -> Column:
-    """A literal lookup of a small driver-side mapping (a handful of strata)."""
-    expr = None
-    for k, v in mapping.items():
-        expr = F.when(key == F.lit(k), F.lit(v)) if expr is None else expr.when(key == F.lit(k), F.lit(v))
-    return expr if expr is not None else F.lit(None)
+    held = F.lit(False)
+    for stratum, last in _last_held_out(tagged, {s: holdout_size(n, fraction) for s, n in sizes.items()}).items():
+        cut = F.struct(F.lit(last["h"]).alias("h"), *[F.lit(last[k]).alias(k) for k in keys])
+        held = held | ((F.col("stratum") == stratum) & (F.col("_order") <= cut))
+    return tagged.withColumn("is_holdout", held).drop("_order")
+
+
+def _last_held_out(tagged: DataFrame, need: dict[int, int]) -> dict[int, Row]:
+    """Per stratum, the ``_order`` of the row in place ``need`` (from 1); strata that need none are left out."""
+    left = {s: n for s, n in need.items() if n > 0}
+    prefix = dict.fromkeys(left, "")
+    if not left:
+        return {}
+    rows = tagged
+    while True:
+        digits = min(len(next(iter(prefix.values()))) + _DIGITS, _HASH_DIGITS)
+        buckets = rows.groupBy("stratum", F.substring("_order.h", 1, digits).alias("bucket")).count()
+        largest = 0
+        for stratum, bucket, count in sorted(map(tuple, buckets.collect())):
+            if stratum not in left or len(prefix[stratum]) == digits:
+                continue  # the cut lies before this bucket
+            if count < left[stratum]:
+                left[stratum] -= count
+            else:
+                prefix[stratum], largest = bucket, max(largest, count)
+        rows = tagged.where(
+            reduce(or_, [(F.col("stratum") == s) & F.col("_order.h").startswith(p) for s, p in prefix.items()])
+        )
+        if largest <= _SORTED_ROWS or digits == _HASH_DIGITS:
+            break
+    place = F.row_number().over(Window.partitionBy("stratum").orderBy("_order"))
+    last = reduce(or_, [(F.col("stratum") == s) & (F.col("place") == n) for s, n in left.items()])
+    found = rows.select("stratum", "_order", place.alias("place")).where(last).collect()
+    return {r["stratum"]: r["_order"] for r in found}
 
 
 def key_coverage(split: DataFrame) -> DataFrame:
@@ -253,17 +201,14 @@ def three_way_split(ratings: DataFrame, fraction: float = 0.1, seed: int = 1, pa
     split of dev with ``seed + 1`` (cut points recomputed) and repair gives
     test and train.  Every test key occurs in train and every validation
     key in dev.  Columns: user_id, item_id, rating, ts, split,
-    repaired_outer, repaired_inner.  Each stage is materialised, so the
-    plan stays small and no stage is recomputed: the holdout flags are
-    written before the repair, which reads them four times (kept users,
-    kept items, held rows, kept rows), so the hashing and boundary ranking
-    run once.  The result is stored partitioned by ``split``; a model job
+    repaired_outer, repaired_inner.  The ratings and the outer split are
+    stored while the job runs, so neither is computed again, and released at
+    its end.  The result is stored partitioned by ``split``; a model job
     that reads only 'train' or 'test' scans only that folder, at ``path``
     when given (a new folder) and otherwise under the checkpoint folder.
     """
     base = materialize(ratings.select("user_id", "item_id", "rating", "ts"))
-    flags = materialize(stratified_split(base, fraction=fraction, seed=seed))
-    outer = materialize(repair_holdout(flags))
+    outer = materialize(repair_holdout(stratified_split(base, fraction=fraction, seed=seed)))
     validation = outer.where(F.col("is_holdout")).select(
         "user_id", "item_id", "rating", "ts",
         F.lit("validation").alias("split"),
@@ -273,14 +218,16 @@ def three_way_split(ratings: DataFrame, fraction: float = 0.1, seed: int = 1, pa
     dev = outer.where(~F.col("is_holdout")).select(
         "user_id", "item_id", "rating", "ts", F.col("was_repaired").alias("repaired_outer")
     )
-    inner = repair_holdout(materialize(stratified_split(dev, fraction=fraction, seed=seed + 1)))
+    inner = repair_holdout(stratified_split(dev, fraction=fraction, seed=seed + 1))
     rest = inner.select(
         "user_id", "item_id", "rating", "ts",
         F.when(F.col("is_holdout"), "test").otherwise("train").alias("split"),
         "repaired_outer",
         F.col("was_repaired").alias("repaired_inner"),
     )
-    return materialize(validation.unionByName(rest), "three-way-split", partition_by="split", path=path)
+    split = materialize(validation.unionByName(rest), "three-way-split", partition_by="split", path=path)
+    release(base, outer)
+    return split
 
 
 def split_report(split: DataFrame) -> DataFrame:
@@ -290,9 +237,3 @@ def split_report(split: DataFrame) -> DataFrame:
         F.count_if(F.col("repaired_outer")).alias("n_repaired_outer"),
         F.count_if(F.col("repaired_inner")).alias("n_repaired_inner"),
     )
-
-
-def write_split(split: DataFrame, path: str) -> DataFrame:
-    """Write the split as one Parquet table partitioned by ``split``; return its report."""
-    split.write.partitionBy("split").parquet(path)
-    return split_report(split.sparkSession.read.parquet(path))

@@ -12,11 +12,10 @@ from ratewise.operators.splitting import (
     stratified_split,
 )
 from ratewise.plans.common import CURRENT_RATINGS_CTE, current_materialized, split_of, split_report_of
-from ratewise.session import materialize
 
 
 def _outer_split(spark, folder):
-    return materialize(stratified_split(current_materialized(spark, folder), fraction=0.1, seed=1))
+    return stratified_split(current_materialized(spark, folder), fraction=0.1, seed=1)
 
 
 def stratified_split_job(spark: SparkSession, folder: str) -> DataFrame:
