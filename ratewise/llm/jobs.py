@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.llm import bpe, languages, lengths, packing, quality, rules
+from ratewise.llm import bpe, centroids, languages, lengths, packing, quality, rules
+from ratewise.llm.alignment import align_documents
 from ratewise.llm.exact import exact_duplicates
 from ratewise.llm.simhash import near_duplicates
 from ratewise.llm.suffixes import remove_repeats
@@ -95,3 +96,19 @@ def quality_classifier_job(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         "document.doc_id", "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     ).select("doc_id", (_id_part(3) == 1).alias("held_out"), "score", "predicted")
+
+
+def vector_clusters_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every embedding around 16 centroids, with a digest of the final centroid."""
+    found, final = centroids.cluster(table(spark, folder, "embeddings"), k=16, rounds=3)
+    digests = [F.sha2(F.lit(",".join(map(str, centroid))), 256) for centroid in final.tolist()]
+    return found.withColumn(
+        "centroid_sha256", F.element_at(F.array(*digests), F.col("cluster") + 1) if digests else F.lit("")
+    )
+
+
+def align_tokenizers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a piece model overlap in every document."""
+    return align_documents(
+        table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    )
