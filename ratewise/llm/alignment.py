@@ -20,7 +20,7 @@ import re
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from typing import NamedTuple
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -32,10 +32,10 @@ from tokenizers import Tokenizer
 from ratewise.session import materialize
 
 #: Characters of text per chunk; a longer document makes a chunk of its own.
-CHUNK_CHARS = 1 << 22
+CHUNK_CHARS = 1 << 23
 
 #: Distinct parts whose alignments a Python process keeps at least, and the longest that it keeps.
-KEPT_PARTS = 1 << 17
+KEPT_PARTS = 1 << 18
 KEPT_CHARS = 1 << 8
 
 #: Parts that are tokenised in one go.
@@ -71,15 +71,10 @@ def byte_ends(starts: np.ndarray, ends: np.ndarray, sizes: np.ndarray) -> np.nda
     return counted + np.where(sure >= 0, ends[sure] - counted[sure], 0)
 
 
-class Part(NamedTuple):
-    """Alignment of a piece of text: counts, groups written out, and links as 64-bit ``a << 32 | b``."""
-
-    n_a: int = 0
-    n_b: int = 0
-    n_groups: int = 0
-    n_links: int = 0
-    groups: bytes = b""
-    links: bytes = b""
+#: Alignment of a piece of text: tokens of either side, groups and links; then the groups, each written as
+#: ``a,a|b;``, and the links as 64-bit ``a << 32 | b``.  Plain tuples, which the garbage collector need not visit.
+Part = tuple[int, int, int, int, bytes, bytes]
+NO_TOKENS: Part = (0, 0, 0, 0, b"", b"")
 
 
 class Aligner:
@@ -100,6 +95,9 @@ class Aligner:
             bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
             for i, piece in enumerate(pieces)
         ]
+        self.a_sizes, self.b_sizes = (np.array(list(map(len, side))) for side in (self.a_bytes, self.b_bytes))
+        most = max(len(self.a_bytes), len(self.b_bytes))
+        self.written = {mark: np.array([b"%d%s" % (i, mark) for i in range(most)], object) for mark in (b",", b"|", b";")}
         self.cuttable = not any(re.search("[^▁]▁|\n", piece) for piece in pieces)
         self.lately: dict[str, Part | None] = {}
         self.before: dict[str, Part | None] = {}
@@ -138,30 +136,34 @@ class Aligner:
         data = text.encode()
         a, b = self.a.encode(text, add_special_tokens=False), self.b.encode(text[1:], return_type="proto").pieces
         a_ids, b_ids = a.ids, [piece.id for piece in b]
-        a_bytes, b_bytes = [self.a_bytes[i] for i in a_ids], [self.b_bytes[i] for i in b_ids]
-        if b"".join(a_bytes) != data or b"".join(b_bytes) != data:
+        if b"".join(map(self.a_bytes.__getitem__, a_ids)) != data or b"".join(map(self.b_bytes.__getitem__, b_ids)) != data:
             return None
+        a_ids, b_ids = np.array(a_ids), np.array(b_ids)
         characters = np.append(np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80), len(data))
-        a_spans = characters[np.array(a.offsets).reshape(-1, 2)]
-        b_spans = np.array([(piece.begin, piece.end) for piece in b]).reshape(-1, 2) + 1  # they leave out the first space
-        a_ends = byte_ends(*a_spans.T, np.fromiter(map(len, a_bytes), np.int64, len(a_ids)))
-        b_ends = byte_ends(*b_spans.T, np.fromiter(map(len, b_bytes), np.int64, len(b_ids)))
-
-        cuts, common = np.union1d(a_ends, b_ends), np.intersect1d(a_ends, b_ends, assume_unique=True)
-        links = np.array(a_ids)[np.searchsorted(a_ends, cuts)] << 32 | np.array(b_ids)[np.searchsorted(b_ends, cuts)]
-        a_text, b_text = list(map(str, a_ids)), list(map(str, b_ids))
-        a_stops, b_stops = (np.searchsorted(ends, common, "right").tolist() for ends in (a_ends, b_ends))
-        groups = [
-            f"{','.join(a_text[i:j])}|{','.join(b_text[k:l])}"
-            for i, j, k, l in zip([0, *a_stops], a_stops, [0, *b_stops], b_stops)
-        ]
+        a_spans = characters[np.fromiter(chain.from_iterable(a.offsets), np.int64, 2 * len(a_ids))]
+        b_spans = np.array([[piece.begin for piece in b], [piece.end for piece in b]]) + 1  # they leave out the first space
+        a_ends = byte_ends(a_spans[::2], a_spans[1::2], self.a_sizes[a_ids])
+        b_ends = byte_ends(*b_spans, self.b_sizes[b_ids])
+
+        both = np.sort(np.concatenate([a_ends, b_ends]))
+        again = both[1:] == both[:-1]
+        cuts, common = both[np.append(True, ~again)], both[1:][again]
+        links = a_ids[np.searchsorted(a_ends, cuts)] << 32 | b_ids[np.searchsorted(b_ends, cuts)]
+        a_stops, b_stops = np.searchsorted(a_ends, common, "right"), np.searchsorted(b_ends, common, "right")
+        groups = np.empty(len(a_ids) + len(b_ids), object)  # in each group the first side's tokens, then the other's
+        for ids, stops, others, mark in ((a_ids, a_stops, np.append(0, b_stops), b"|"), (b_ids, b_stops, a_stops, b";")):
+            group = np.searchsorted(stops, np.arange(len(ids)), "right")
+            tokens = self.written[b","][ids]
+            tokens[stops - 1] = self.written[mark][ids[stops - 1]]
+            groups[np.arange(len(ids)) + others[group]] = tokens
         stops = np.cumsum([len(part.encode()) for part in parts])
         bounds = np.array([np.searchsorted(ends, stops, "right") for ends in (a_ends, b_ends, common, cuts)]).T
-        sizes = np.diff(bounds, axis=0, prepend=0).tolist()
-        out, (g, c) = [], (0, 0)
-        for (n_a, n_b, n_groups, n_links), (_, _, g_end, c_end) in zip(sizes, bounds.tolist()):
-            out.append(Part(n_a, n_b, n_groups, n_links, ";".join(groups[g:g_end]).encode(), links[c:c_end].tobytes()))
-            g, c = g_end, c_end
+        groups, links = groups.tolist(), links.tobytes()
+        out, t, c = [], 0, 0
+        for n_a, n_b, n_groups, n_links in np.diff(bounds, axis=0, prepend=0).tolist():
+            token, cut = t + n_a + n_b, c + n_links
+            out.append((n_a, n_b, n_groups, n_links, b"".join(groups[t:token]), links[8 * c : 8 * cut]))
+            t, c = token, cut
         return out
 
 
@@ -189,18 +191,17 @@ def align_chunk(aligner: Aligner, ids: list[int | None], texts: list[str | None]
     if odd:  # a text with such a part is judged as a whole
         dealt = [number([" " + text]) if not odd.isdisjoint(parts.tolist()) else parts for text, parts in zip(texts, dealt)]
         found += aligner.align(list(numbers)[len(found) :])
-    found = [part or Part() for part in found]
+    found = [part or NO_TOKENS for part in found]
     counts = np.array([part[:4] for part in found], np.int64).reshape(-1, 4)
-    links = np.frombuffer(b"".join([part.links for part in found]), np.int64)
+    links = np.frombuffer(b"".join([part[5] for part in found]), np.int64)
     pairs, place = np.unique(links, return_inverse=True)
     sizes = counts[:, 3]
     starts = np.cumsum(sizes) - sizes
     pair_docs = np.zeros(len(pairs), np.int64)
-    rows, written = [], [part.groups for part in found]
+    rows, written = [], [part[4] for part in found]
     for doc_id, parts in zip(ids, dealt):
-        own = np.unique(parts)
-        pair_docs[np.unique(place[_ranges(starts[own], sizes[own])])] += 1
-        groups = b";".join([written[i] for i in parts.tolist()])
+        pair_docs[place[_ranges(starts[parts], sizes[parts])]] += 1  # once for each pair, however often it is listed
+        groups = b"".join([written[i] for i in parts.tolist()])[:-1]
         digest = hashlib.sha256(groups).hexdigest() if groups else ""
         rows.append([doc_id, *counts[parts].sum(axis=0).tolist(), digest, parts])
     out = pd.DataFrame(rows, columns=["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "parts"])
