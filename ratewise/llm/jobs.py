@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ratewise.llm import bpe, centroids, languages, lengths, packing, quality, rules
 from ratewise.llm.alignment import align_documents
 from ratewise.llm.exact import exact_duplicates
+from ratewise.llm.setjoin import similar_sets
 from ratewise.llm.simhash import near_duplicates
 from ratewise.llm.suffixes import remove_repeats
 from ratewise.session import materialize
@@ -112,3 +113,8 @@ def align_tokenizers_job(spark: SparkSession, folder: str) -> DataFrame:
     return align_documents(
         table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
     )
+
+
+def similar_sets_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their two-word shingles."""
+    return similar_sets(table(spark, folder, "documents"), words=2, percent=80)
