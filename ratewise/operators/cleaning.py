@@ -16,9 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratewise.sources.sinks import append_new_rows
-
 from ratewise.functions.ratings import is_valid_rating_row
+from ratewise.sources.sinks import append_new_rows
+from ratewise.sources.versions import compact, stored_rows
 
 KEY = ["user_id", "item_id"]
 LOG_COLUMNS = ["user_id", "item_id", "rating", "ts", "ingested_at"]
@@ -87,19 +87,6 @@ def invalid_rows(log: DataFrame) -> DataFrame:
     )
 
 
-def merge_current(existing: DataFrame, batch: DataFrame) -> DataFrame:
-    """Upsert a batch of raw log rows into a current-ratings table by key.
-
-    A batch row replaces the stored one when it is greater in (ts,
-    ingested_at, rating).  Because the winner is a maximum, the merge is
-    commutative and idempotent: merging a batch twice changes nothing.
-    """
-    candidates = existing.select(*LOG_COLUMNS).unionByName(
-        batch.where(_valid(batch)).select(*LOG_COLUMNS)
-    )
-    return current_ratings(candidates)
-
-
 def write_clean_log(log: DataFrame, path: str) -> dict[str, str]:
     """Write the current ratings and the quarantined rows in one pass.
 
@@ -131,10 +118,9 @@ def merge_into_table(spark, path: str, batch: DataFrame, quarantine_path: str |
 
 def read_current_table(spark, path: str) -> DataFrame:
     """The current-ratings table at ``path``: the current row of every key among its stored rows."""
-    return current_ratings(spark.read.parquet(path).select(*LOG_COLUMNS))
+    return current_ratings(stored_rows(spark, path).select(*LOG_COLUMNS))
 
 
-def compact_current_table(spark, path: str, new_path: str) -> DataFrame:
-    """Write the table at ``path`` to the new folder ``new_path`` with one row per key, for readers to move to."""
-    read_current_table(spark, path).write.parquet(new_path)
-    return read_current_table(spark, new_path)
+def compact_current_table(spark, path: str) -> DataFrame:
+    """Store the table at ``path`` with one row per user and item; returns all its stored rows."""
+    return compact(spark, path, lambda rows: current_ratings(rows.select(*LOG_COLUMNS)))

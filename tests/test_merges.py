@@ -3,7 +3,7 @@
 import datetime as dt
 import os
 
-from ratewise.operators.catalogue import merge_catalogue_table, read_catalogue_table
+from ratewise.operators.catalogue import compact_catalogue_table, merge_catalogue_table, read_catalogue_table
 from ratewise.operators.cleaning import compact_current_table, merge_into_table, read_current_table
 from ratewise.sources.exports import parse_catalogue_lines
 from ratewise.streaming.batches import read_batches, write_batch
@@ -38,9 +38,17 @@ def test_rating_merge_replaces_by_key_and_keeps_files(spark, tmp_folder):
     merge_into_table(spark, table, batch, quarantine_path=f"{tmp_folder}/bad")
     assert sorted(tuple(r)[:4] for r in read_current_table(spark, table).collect()) == expected
     assert spark.read.parquet(f"{tmp_folder}/bad").count() == 2
-    compact = compact_current_table(spark, table, f"{tmp_folder}/compact")
-    assert sorted(tuple(r)[:4] for r in compact.collect()) == expected
-    assert spark.read.parquet(f"{tmp_folder}/compact").count() == 3
+    early_reader = read_current_table(spark, table)
+    for _ in range(2):  # compacting again changes nothing
+        assert sorted(tuple(r)[:4] for r in compact_current_table(spark, table).collect()) == expected
+        assert sorted(tuple(r)[:4] for r in read_current_table(spark, table).collect()) == expected
+    later = spark.createDataFrame([(3, 11, 1.0, 300, T0), (2, 10, 1.0, 60, T0), (5, 10, 2.0, 1, T0)], LOG)
+    merged = merge_into_table(spark, table, later)
+    expected_later = [(1, 10, 5.0, 200), (2, 10, 4.0, 100), (3, 11, 1.0, 300), (5, 10, 2.0, 1)]
+    assert sorted(tuple(r)[:4] for r in merged.collect()) == expected_later
+    assert sorted(tuple(r)[:4] for r in compact_current_table(spark, table).collect()) == expected_later
+    assert sorted(tuple(r)[:4] for r in early_reader.collect()) == expected
+    assert before <= _files(table)
 
 
 def test_catalogue_merge_keeps_latest_line_per_item(spark, tmp_folder):
@@ -54,6 +62,9 @@ def test_catalogue_merge_keeps_latest_line_per_item(spark, tmp_folder):
     rows = {r["item_id"]: (r["title"], r["genres"]) for r in read_catalogue_table(spark, table).collect()}
     assert rows == {10: ("New Title (1991)", "Drama|War"), 11: ("Other (2000)", "")}
     assert [tuple(r) for r in spark.read.parquet(f"{tmp_folder}/q").collect()] == [(2, "a.dat", 2)]
+    assert compact_catalogue_table(spark, table).count() == 2
+    again = {r["item_id"]: (r["title"], r["genres"]) for r in read_catalogue_table(spark, table).collect()}
+    assert again == rows
 
 
 def test_replayed_batch_is_read_once(spark, tmp_folder):
