@@ -201,13 +201,13 @@ def three_way_split(ratings: DataFrame, fraction: float = 0.1, seed: int = 1, pa
     split of dev with ``seed + 1`` (cut points recomputed) and repair gives
     test and train.  Every test key occurs in train and every validation
     key in dev.  Columns: user_id, item_id, rating, ts, split,
-    repaired_outer, repaired_inner.  The ratings and the outer split are
-    stored while the job runs, so neither is computed again, and released at
-    its end.  The result is stored partitioned by ``split``; a model job
+    repaired_outer, repaired_inner.  ``ratings`` are read several times, so
+    pass a stored table.  The outer split is stored while the job runs and
+    released at its end.  The result is stored partitioned by ``split``; a model job
     that reads only 'train' or 'test' scans only that folder, at ``path``
     when given (a new folder) and otherwise under the checkpoint folder.
     """
-    base = materialize(ratings.select("user_id", "item_id", "rating", "ts"))
+    base = ratings.select("user_id", "item_id", "rating", "ts")
     outer = materialize(repair_holdout(stratified_split(base, fraction=fraction, seed=seed)))
     validation = outer.where(F.col("is_holdout")).select(
         "user_id", "item_id", "rating", "ts",
@@ -226,7 +226,7 @@ def three_way_split(ratings: DataFrame, fraction: float = 0.1, seed: int = 1, pa
         F.col("was_repaired").alias("repaired_inner"),
     )
     split = materialize(validation.unionByName(rest), "three-way-split", partition_by="split", path=path)
-    release(base, outer)
+    release(outer)
     return split
 
 

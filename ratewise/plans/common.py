@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratewise.operators.cleaning import current_ratings
+from ratewise.operators.cleaning import LOG_COLUMNS, current_ratings
 from ratewise.operators.splitting import split_report, three_way_split
 from ratewise.session import files_fingerprint, mark_stored, materialize, store_path, stored_path, stored_table
 from ratewise.sources.tables import catalogue, rating_log, table_path
@@ -26,19 +26,28 @@ R AS (
 )"""
 
 
-def current(spark: SparkSession, folder: str) -> DataFrame:
-    """The current ratings R of the folder's rating log."""
-    return current_ratings(rating_log(spark, folder))
-
+# Part of the key of stored tables: change it whenever the cleaning rules change.
+CLEANING_RULES = "clean-v1"
 
-def current_materialized(spark: SparkSession, folder: str) -> DataFrame:
-    """R written once to the checkpoint folder, for jobs that scan it many times."""
-    return materialize(current(spark, folder))
 
+def current(spark: SparkSession, folder: str) -> DataFrame:
+    """The current ratings R of the folder's rating log, stored once per log and read by every job.
 
-# Part of the stored split's key: change it whenever the cleaning or split
-# rules change, so that no table made under the old rules is reused.
-SPLIT_RULES = "clean-v1-split-v2"
+    Like the split below, the table lives under the checkpoint folder and is
+    keyed by a fingerprint of the log's files.
+    """
+    key = f"{CLEANING_RULES}-{files_fingerprint(spark, table_path(folder, 'film_ratings'))}"
+    stored = stored_table(spark, "current-ratings", key)
+    if stored is None:
+        path = store_path(spark, "current-ratings", key)
+        stored = materialize(current_ratings(rating_log(spark, folder)), path=path)
+        mark_stored(spark, path)
+    return stored.select(*LOG_COLUMNS)
+
+
+# Part of the stored split's key: change it whenever the split rules change,
+# so that no table made under the old rules is reused.
+SPLIT_RULES = f"{CLEANING_RULES}-split-v2"
 
 
 def _split_key(spark: SparkSession, folder: str, fraction: float, seed: int) -> str:

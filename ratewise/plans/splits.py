@@ -11,11 +11,11 @@ from ratewise.operators.splitting import (
     repair_holdout,
     stratified_split,
 )
-from ratewise.plans.common import CURRENT_RATINGS_CTE, current_materialized, split_of, split_report_of
+from ratewise.plans.common import CURRENT_RATINGS_CTE, current, split_of, split_report_of
 
 
 def _outer_split(spark, folder):
-    return stratified_split(current_materialized(spark, folder), fraction=0.1, seed=1)
+    return stratified_split(current(spark, folder), fraction=0.1, seed=1)
 
 
 def stratified_split_job(spark: SparkSession, folder: str) -> DataFrame:

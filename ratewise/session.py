@@ -55,14 +55,18 @@ def materialize(
     With ``partition_by`` the table is stored one folder per value of that
     column, so a filter on it reads only the matching folders.  ``path``
     names a new folder to write instead of a fresh one under the
-    checkpoint folder.
+    checkpoint folder; such a table is for later jobs too and is never
+    released.
     """
     spark = df.sparkSession
-    path = path or scratch_path(spark, name)
+    folder = path or scratch_path(spark, name)
     writer = df.write.partitionBy(partition_by) if partition_by else df.write
-    writer.parquet(path)
-    table = spark.read.schema(df.schema).parquet(path).select(*df.columns)
-    _stage_folders[table] = path
+    writer.parquet(folder)
+    table = spark.read.schema(df.schema).parquet(folder).select(*df.columns)
+    if path is None:
+        _stage_folders[table] = folder
+        for stages in _open_stages:
+            stages.made[folder] = set()
     return table
 
 
@@ -75,9 +79,80 @@ def release(*tables: DataFrame) -> None:
     for table in tables:
         path = _stage_folders.pop(table, None)
         if path:
-            jvm = table.sparkSession._jvm
-            folder = jvm.org.apache.hadoop.fs.Path(path)
-            folder.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(folder, True)
+            _delete(table.sparkSession, path)
+
+
+def _file_system(spark: SparkSession, path: str):
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder, folder.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    folder, files = _file_system(spark, path)
+    files.delete(folder, True)
+
+
+class StageTables:
+    """Tables that jobs store for themselves while this is open, and which jobs still read them.
+
+    Results are computed late, so a job's tables must outlive the call that
+    made them.  Name each result with :meth:`reading` and call
+    :meth:`finished` once it is written: a table goes with its last reader.
+    Closing deletes what no job reads::
+
+        with StageTables(spark) as stages:
+            result = stages.reading("profile", profile_job(spark, folder))
+            result.write.parquet(target)
+            stages.finished("profile")
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.made: dict[str, set[str]] = {}
+        self._released: dict[str, tuple[int, list[str]]] = {}
+        self._jobs: dict[str, set[str]] = {}
+
+    def __enter__(self) -> StageTables:
+        _open_stages.append(self)
+        return self
+
+    def __exit__(self, *failure) -> None:
+        _open_stages.remove(self)
+        self._release(set(self.made))
+
+    def reading(self, job: str, result: DataFrame) -> DataFrame:
+        """Keep all tables behind ``result`` until ``job`` is finished."""
+        files = {part for file in result.inputFiles() for part in file.split("/")}
+        for folder, readers in self.made.items():
+            if folder.rsplit("/", 1)[-1] in files:
+                readers.add(job)
+                self._jobs.setdefault(folder, set()).add(job)
+        return result
+
+    def finished(self, job: str) -> None:
+        """Delete the tables that only ``job`` was still reading."""
+        read = {folder for folder, readers in self.made.items() if job in readers}
+        for folder in read:
+            self.made[folder].discard(job)
+        self._release(read)
+
+    def _release(self, folders: set[str]) -> None:
+        for path in folders:
+            if not self.made[path]:
+                folder, files = _file_system(self.spark, path)
+                size = files.getContentSummary(folder).getLength() if files.exists(folder) else 0  # a job may have released it
+                _delete(self.spark, path)
+                self._released[path] = size, sorted(self._jobs.get(path, ()))
+                del self.made[path]
+
+    def report(self) -> DataFrame:
+        """``table_name, n_bytes, jobs, released``: every table made, the bytes it freed and the jobs that read it."""
+        rows = [(path.rsplit("/", 1)[-1], *freed, True) for path, freed in self._released.items()]
+        rows += [(path.rsplit("/", 1)[-1], 0, sorted(readers), False) for path, readers in self.made.items()]
+        return self.spark.createDataFrame(rows, "table_name string, n_bytes long, jobs array<string>, released boolean")
+
+
+_open_stages: list[StageTables] = []
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "ratewise") -> SparkSession:

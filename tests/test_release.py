@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from ratewise.operators.crossval import cv_lambda_curve
 from ratewise.operators.splitting import three_way_split
-from ratewise.session import checkpoint_root
+from ratewise.session import StageTables, checkpoint_root, materialize
 
 
 def _stored(spark) -> set[str]:
@@ -27,3 +27,27 @@ def test_folds_and_splits_leave_only_results(spark):
     root = checkpoint_root(spark)
     large = [name for name in _stored(spark) - before if rows_in(f"{root}/{name}") > 50]
     assert len(large) == 1  # the split itself
+
+
+def test_tables_go_with_their_last_reader(spark):
+    other = materialize(spark.range(3), "made-before")
+    with StageTables(spark) as stages:
+        shared, own = materialize(spark.range(5), "shared"), materialize(spark.range(7), "own")
+        materialize(spark.range(9), "unread")
+        first = stages.reading("first", shared.join(own, "id"))
+        second = stages.reading("second", shared.selectExpr("sum(id) total"))
+        late = stages.reading("late", materialize(spark.range(2), "kept").where("id > 0"))
+        assert first.count() == 5
+        stages.finished("first")
+        names = lambda: {name.split("-")[0] for name in _stored(spark)}
+        assert {"shared", "unread"} <= names() and "own" not in names()
+        assert second.first()["total"] == 10
+        stages.finished("second")
+        assert "shared" not in names()
+    assert "unread" not in names() and late.count() == 1 and other.count() == 3
+    report = {row["table_name"].split("-")[0]: (row["jobs"], row["released"]) for row in stages.report().collect()}
+    assert report == {
+        "shared": (["first", "second"], True), "own": (["first"], True), "unread": ([], True), "kept": (["late"], False)
+    }
+    stages.finished("late")
+    assert "kept" not in names()
