@@ -51,10 +51,24 @@ def safe_pieces(text: str, piece_chars: int = PIECE_CHARS) -> Iterator[str]:
 
 
 def encode_text(encoding: tiktoken.Encoding, text: str | None, piece_chars: int = PIECE_CHARS) -> bytes:
-    return b"".join(
-        np.array(encoding.encode_ordinary(piece), dtype="<u4").tobytes()
-        for piece in safe_pieces(text or "", piece_chars)
-    )
+    """Token ids of a text of any length.
+
+    The split pattern looks ahead after white space, and very long runs of it
+    would exhaust the regex engine.  Such a run is one piece up to its last
+    character, which goes with what follows, or all of it at the end.
+    """
+    text, start, ids = text or "", 0, []
+
+    def add(part: str) -> None:
+        ids.extend(encoding.encode_ordinary(piece) for piece in safe_pieces(part, piece_chars))
+
+    for run in re.finditer(f"[{WHITE_SPACE}]{{{max(2, piece_chars)},}}", text):
+        stop = run.end() - (run.end() < len(text))
+        add(text[start : run.start()])
+        ids.append(encoding._encode_single_piece(text[run.start() : stop]))
+        start = stop
+    add(text[start:])
+    return b"".join(np.array(part, dtype="<u4").tobytes() for part in ids)
 
 
 def encode(text: Column, rank_file: str) -> Column:

@@ -3,8 +3,12 @@
 A vantage point splits fingerprints into those within a radius of it and
 those beyond.  By the triangle inequality, a fingerprint beyond the radius
 can only have a near one within it if it lies close to the boundary, so only
-those near the boundary are also looked up on the other side.  A small tree
-deals fingerprints to shards; each shard goes on splitting by itself.
+those near the boundary are also looked up on the other side.
+
+Two trees deal fingerprints to shards, one by the upper and one by the lower
+half of their bits: one half of a near pair differs in at most half of the
+bits allowed, so boundaries are narrow.  Each shard goes on splitting by
+itself and compares whole fingerprints.
 """
 
 from __future__ import annotations
@@ -20,11 +24,15 @@ from pyspark.sql import functions as F
 SHARD_SIZE = 1 << 15
 LEAF_SIZE = 128
 
-#: The upper tree is built from about this many fingerprints; it decides where they go, not which are compared.
+#: The dealing trees are built from about this many fingerprints, or one in ``SAMPLED`` where that is more.  The
+#: sample decides where fingerprints go, not which are compared.
 TREE_SAMPLE = 1 << 16
+SAMPLED = 1 << 10
 
 _CELLS = 1 << 22
 
+HALVES = (lambda values: values >> np.uint64(32), lambda values: values & np.uint64(0xFFFFFFFF))
+
 
 def distance(values: np.ndarray, other: np.uint64) -> np.ndarray:
     return np.bitwise_count(values ^ other)
@@ -129,15 +137,18 @@ def near_links(prints: DataFrame, n_prints: int, bits: int) -> DataFrame:
     enough links to connect them are.
     """
     shards = max(0, int(np.ceil(np.log2(max(1, n_prints / SHARD_SIZE)))))
-    every = max(1, n_prints // TREE_SAMPLE)
+    every = min(max(1, n_prints // TREE_SAMPLE), SAMPLED)
     sample = prints.where(F.pmod(F.xxhash64("fingerprint"), F.lit(every)) == 0).select("fingerprint").toPandas() if shards else None
-    tree = build_tree(np.sort(sample["fingerprint"].to_numpy(np.int64)).view(np.uint64), min(shards, 11)) if shards else 0
+    seen = sample["fingerprint"].to_numpy(np.int64).view(np.uint64) if shards else np.zeros(0, np.uint64)
+    trees = [build_tree(np.unique(half(seen)), shards) for half in HALVES]
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             values = batch["fingerprint"].to_numpy(np.int64).view(np.uint64)
-            for shard, rows, own in route(tree, values, np.ones(len(values), bool), np.arange(len(values)), bits):
-                yield batch.iloc[rows].assign(shard=shard, own=own)
+            every_row = np.ones(len(values), bool), np.arange(len(values))
+            for side, (tree, half) in enumerate(zip(trees, HALVES if shards else HALVES[:1])):
+                for shard, rows, own in route(tree, half(values), *every_row, bits // 2):
+                    yield batch.iloc[rows].assign(shard=2 * shard + side, own=own)
 
     def link(shard: pd.DataFrame) -> pd.DataFrame:
         values = shard["fingerprint"].to_numpy(np.int64).view(np.uint64)

@@ -43,7 +43,7 @@ def grams(text: str) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageFilter:
-    """``slots`` holds a bit per language; ``by_chance`` is each language's false-positive rate."""
+    """``slots`` holds a bit per language, 64 to a row; ``by_chance`` is each language's false-positive rate."""
 
     languages: tuple[str, ...]
     slots: np.ndarray
@@ -56,12 +56,18 @@ class LanguageFilter:
 
     @classmethod
     def build(cls, languages: tuple[str, ...], keys: np.ndarray, masks: np.ndarray) -> LanguageFilter:
-        """From n-grams and the set of languages of each, as bits."""
-        slots = np.zeros(1 << SLOT_BITS, np.min_scalar_type((1 << len(languages)) - 1))
+        """From n-grams and the languages of each, as bits of one or more columns of 64."""
+        slots = np.zeros((masks.shape[1], 1 << SLOT_BITS), np.min_scalar_type((1 << min(len(languages), 64)) - 1))
         for at in cls.positions(keys):
-            np.bitwise_or.at(slots, at, masks.astype(slots.dtype))
-        filled = [np.count_nonzero(slots & slots.dtype.type(1 << i)) / len(slots) for i in range(len(languages))]
-        return cls(languages, slots, np.array(filled) ** len(MULTIPLIERS))
+            for own, bits in zip(slots, masks.T):
+                np.bitwise_or.at(own, at, bits.astype(slots.dtype))
+        filled = cls.per_language(slots, len(languages)) / slots.shape[1]
+        return cls(languages, slots, filled ** len(MULTIPLIERS))
+
+    @staticmethod
+    def per_language(found: np.ndarray, n: int) -> np.ndarray:
+        """How many columns of ``found`` have each of ``n`` languages' bits."""
+        return np.array([np.count_nonzero(found[i // 64] & found.dtype.type(1 << i % 64)) for i in range(n)], float)
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language and its share of all languages' hits, ``und`` and 0 for a text without letters."""
@@ -70,15 +76,15 @@ class LanguageFilter:
         keys = grams(text)
         hits = np.zeros(len(self.languages))
         for start in range(0, len(keys), BLOCK):
-            found = np.bitwise_and.reduce([self.slots[at] for at in self.positions(keys[start : start + BLOCK])])
-            hits += [np.count_nonzero(found & found.dtype.type(1 << i)) for i in range(len(hits))]
+            found = np.bitwise_and.reduce([self.slots[:, at] for at in self.positions(keys[start : start + BLOCK])])
+            hits += self.per_language(found, len(hits))
         real = np.maximum(hits - len(keys) * self.by_chance, 0) / (1 - self.by_chance)
         best = int(np.argmax(real))
         return self.languages[best], float(real[best] / max(real.sum(), 1e-9))
 
 
 def learn_languages(docs: DataFrame, docs_per_language: int = 4000) -> LanguageFilter:
-    """Fit a filter on the ``text`` and ``lang`` of ``docs``, at most 64 languages.
+    """Fit a filter on the ``text`` and ``lang`` of ``docs``.
 
     About ``docs_per_language`` rows of each language are used, picked by
     hash.  Rows without a text or language are left out.  Without any rows
@@ -88,7 +94,7 @@ def learn_languages(docs: DataFrame, docs_per_language: int = 4000) -> LanguageF
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     names = tuple(sorted(sizes, key=lambda name: (-sizes[name], name)))
     if not names:
-        return LanguageFilter((), np.zeros(1, np.uint8), np.zeros(0))
+        return LanguageFilter((), np.zeros((1, 1), np.uint8), np.zeros(0))
     facts = F.create_map(*[F.lit(x) for i, n in enumerate(names) for x in (n, i)])
     share = F.create_map(*[F.lit(x) for n in names for x in (n, docs_per_language / sizes[n])])
     draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / (1 << 30)
@@ -112,7 +118,10 @@ def learn_languages(docs: DataFrame, docs_per_language: int = 4000) -> LanguageF
         .agg(F.collect_set("language").alias("languages"))
         .toPandas()  # at most 1 / MIN_SHARE n-grams for each language
     )
-    masks = np.array([sum(1 << int(i) for i in ids) for ids in common["languages"]], np.uint64)
+    masks = np.zeros((len(common), (len(names) + 63) // 64), np.uint64)
+    for row, ids in zip(masks, common["languages"]):
+        for i in ids:
+            row[i // 64] |= np.uint64(1 << i % 64)
     return LanguageFilter.build(names, common["gram"].to_numpy(np.uint32), masks)
 
 

@@ -126,12 +126,9 @@ def fit_quality(labelled: DataFrame, max_rows: int = 200_000) -> QualityModel:
     About ``max_rows`` rows are used, picked by hash; a quarter of them only
     calibrates.  With no rows, every score is 0.5.
     """
-    draw = F.pmod(F.xxhash64("stats"), F.lit(1 << 30)) / (1 << 30)
-    n = labelled.count()
-    sample = materialize(
-        labelled.where(F.rand(5) < max_rows / max(n, 1)).select("stats", "label", draw.alias("draw")).coalesce(SUMMING_TASKS),
-        "labelled-statistics",
-    )
+    draw, part = (F.pmod(F.xxhash64("stats", F.lit(seed)), F.lit(1 << 30)) / (1 << 30) for seed in (5, 6))
+    known = materialize(labelled.select("stats", "label", draw.alias("draw"), part.alias("part")), "labelled-statistics")
+    sample = known.where(F.col("part") < max_rows / max(known.count(), 1)).coalesce(SUMMING_TASKS)
     fitting, calibrating = sample.where("draw < 0.75"), sample.where("draw >= 0.75").toPandas()
     moments = _partition_sums(fitting, lambda x, y: np.concatenate(([len(x)], x.sum(0), (x**2).sum(0))))
     if np.ndim(moments) == 0:

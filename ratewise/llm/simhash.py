@@ -52,24 +52,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
 
     Returns a row per row of ``docs``: ``doc_id``, ``fingerprint`` (16
     lower-case hex digits) and ``component_id``, the smallest ``doc_id`` that
-    links reach.  Null, empty and blank texts have fingerprint 0 and are
-    linked like others.  Rows without a ``doc_id`` take part in links; a
-    group of only such rows has a null ``component_id``.  Columns other than
-    ``doc_id`` and ``text`` are ignored.
+    links reach.  Ids can be of any type that has an order.  Null, empty and
+    blank texts have fingerprint 0 and are linked like others.  Rows that
+    repeat an id are linked by their own texts only.  Rows without a
+    ``doc_id`` take part in links; a group of only such rows has a null
+    ``component_id``.  Columns other than ``doc_id`` and ``text`` are ignored.
     """
     rows = materialize(docs.select("doc_id", fingerprints(F.col("text"), shingle_words).alias("fingerprint")), "simhash")
-    nameless = F.lit(1 << 62).bitwiseOR(F.xxhash64("fingerprint"))  # above any real id
-    nameless = F.when(nameless < 0, nameless.bitwiseXOR(F.lit(-(1 << 63)))).otherwise(nameless)
     prints = materialize(
-        rows.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).withColumn("node", F.coalesce("node", nameless)),
+        rows.groupBy("fingerprint").agg(F.min("doc_id").alias("lowest")).withColumn("node", F.monotonically_increasing_id()),
         "distinct-simhash",
     )
     groups = components(near_links(prints, prints.count(), max_bits))
-    named = prints.join(groups, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id")
-    )
+    grouped = prints.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    grouped = materialize(grouped.select("fingerprint", "lowest", "component"), "simhash-groups")
+    lowest = grouped.groupBy("component").agg(F.min("lowest").alias("component_id"))
+    named = grouped.select("fingerprint", "component").join(lowest, "component")
     return rows.join(named, "fingerprint").select(
-        "doc_id",
-        F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
-        F.when(F.col("component_id") < 1 << 62, F.col("component_id")).alias("component_id"),
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )

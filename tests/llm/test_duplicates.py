@@ -87,6 +87,26 @@ def test_tree_links_all_near_fingerprints(spark, monkeypatch, shard_size):
     assert connected(len(values), pairs) == connected(len(values), near)
 
 
+def test_large_and_repeated_ids_have_components(spark):
+    same, other = " ".join(map(str, range(400))), " ".join(map(str, range(1000, 1400)))
+    rows = [((1 << 63) - 1, same), ((1 << 62) + 5, same), (7, other), (7, "something else"), (-3, other)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in found) == [
+        (-3, -3), (7, -3), (7, 7), ((1 << 62) + 5, (1 << 62) + 5), ((1 << 63) - 1, (1 << 62) + 5)
+    ]
+
+
+def test_trees_copy_few_fingerprints():
+    values = np.random.default_rng(8).integers(0, 1 << 63, 1 << 16, np.uint64)
+    copies, largest = 0, 0
+    for half in hamming.HALVES:
+        own = half(values)
+        tree = hamming.build_tree(np.unique(own[::4]), 8)
+        for _, rows, _ in hamming.route(tree, own, np.ones(len(own), bool), np.arange(len(own)), 1):
+            copies, largest = copies + len(rows), max(largest, len(rows))
+    assert copies < 14 * len(values) and largest < len(values) / 12
+
+
 def test_components_of_chain_hub_and_repeats(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 160)] + [(7, 7), (3, 2)]
     found = {r["node"]: r["component"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}

@@ -36,6 +36,14 @@ def test_near_copies_leave_one(spark, folder):
     assert sorted(r[0] for r in pipeline.drop_near_duplicates(spark, docs, folder).collect()) == [4, 8]
 
 
+def test_rows_that_share_an_id_stay_apart(spark, folder):
+    text = prose(60, 900)
+    rows = [(5, text, 777, "h"), (4, text + " end", 1, "h"), (5, prose(61, 900), 3, "i"), (None, prose(62, 900), 4, "j")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _id long, _hash string")
+    assert sorted(r["_id"] for r in pipeline.drop_near_duplicates(spark, docs, folder).collect()) == [1, 3, 4]
+    assert sorted(r["_id"] for r in pipeline.drop_exact_duplicates(spark, docs, folder).collect()) == [1, 3, 4, 777]
+
+
 def test_whole_pipeline(spark, folder):
     packed = pipeline.run(spark, folder).collect()
     assert {1, 7, 9} <= {r["doc_id"] for r in packed}

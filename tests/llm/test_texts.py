@@ -35,6 +35,14 @@ def test_language_of_unseen_texts(spark, no_docs):
     assert nothing.predict("some text") == ("und", 0.0)
 
 
+def test_two_hundred_languages(spark):
+    # Made-up languages, each with a few words of its own.
+    rows = [(i, " ".join(f"{chr(97 + i % 26)}{chr(97 + i // 26)}{c}o" for c in "bcdfg" * 8), f"l{i}") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    known = languages.learn_languages(docs)
+    assert sum(known.predict(text)[0] == lang for _, text, lang in rows) >= 198
+
+
 def test_quality_of_unseen_texts(spark, docs, no_docs):
     noisy = lambda i: re.sub(" ", " *** ", prose(i, 60)) if i % 3 else prose(i, 8).upper() + "!!" * 9
     rows = [(i, prose(i, 60) if i % 2 else noisy(i)) for i in range(400)] + [(1000, None), (1001, "")]

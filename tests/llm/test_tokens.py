@@ -38,10 +38,17 @@ def test_ids_and_round_trip(docs, ranks, reference):
 def test_cut_texts_have_the_ids_of_whole_ones(texts, ranks, piece_chars):
     encoding = bpe.load_encoding(ranks)
     assert isinstance(encoding, tiktoken.Encoding)
-    for _, text in texts:
+    runs = [f"a{blank * n}{after}" for blank in (" ", "\n", " \t") for n in (1, 2, 8, 300) for after in ("", "b", ".", "\xa0c")]
+    for text in [text for _, text in texts] + runs:
         assert bpe.encode_text(encoding, text, piece_chars) == bpe.encode_text(encoding, text, 1 << 30)
 
 
+@pytest.mark.parametrize("run", [" ", "\n", "\t \n", "a", "#", "é"])
+def test_very_long_runs(ranks, run):
+    encoding, text = bpe.load_encoding(ranks), run * (3_000_000 // len(run)) + "end"
+    assert encoding.decode_bytes(ids_of(bpe.encode_text(encoding, text))) == text.encode()
+
+
 @pytest.mark.parametrize("capacity", [16, 2048])
 def test_packing(docs, texts, ranks, reference, capacity):
     placed = packing.best_fit(packing.token_pieces(docs, ranks, capacity), capacity).collect()
