@@ -8,7 +8,7 @@ stage reads it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.llm.exact import exact_duplicates
@@ -26,28 +26,34 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return scored.where("score >= 0.5").select(*[F.col("document").getField(name).alias(name) for name in docs.columns])
 
 
+def _identity() -> Column:
+    """What tells documents apart: rows that repeat both id and text are one document."""
+    text = F.xxhash64(F.coalesce("text", F.lit("")))
+    return F.struct(F.col("doc_id").isNull().alias("nameless"), F.coalesce("doc_id", F.lit(0)).alias("id"), text.alias("text"))
+
+
+def _free_name(docs: DataFrame) -> str:
+    """A column name that ``docs`` does not use."""
+    return "identity_" + "_" * max(map(len, docs.columns))
+
+
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each text, the one with the smallest ``doc_id``.
 
     Rows that repeat both ``doc_id`` and text are one document.
     """
-    key = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("hash"))
-    found = exact_duplicates(docs.select(key.alias("doc_id"), "text"))
-    parts = {"_nameless": "doc_id.nameless", "_id": "coalesce(doc_id.doc_id, 0)", "_hash": "doc_id.hash"}
-    kept = found.where("kept").select(*[F.expr(part).alias(name) for name, part in parts.items()])
-    keyed = docs.withColumns(
-        {"_nameless": key["nameless"], "_id": F.coalesce("doc_id", F.lit(0)), "_hash": key["hash"]}
-    )
-    return keyed.join(kept, list(parts), "left_semi").dropDuplicates(list(parts)).select(*docs.columns)
+    name = _free_name(docs)
+    found = exact_duplicates(docs.select(_identity().alias("doc_id"), "text"))
+    kept = found.where("kept").select(F.col("doc_id").alias(name))
+    return docs.withColumn(name, _identity()).join(kept, name, "left_semi").dropDuplicates([name]).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, the one with the smallest ``doc_id``.
-
-    Rows without a ``doc_id`` cannot be told apart and all stay.
-    """
-    found = near_duplicates(docs, shingle_words=3, max_bits=3)
-    return docs.join(found.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near duplicates, the one with the smallest ``doc_id``."""
+    name = _free_name(docs)
+    found = near_duplicates(docs.select(_identity().alias("doc_id"), "text"), shingle_words=3, max_bits=3)
+    others = found.where("doc_id != component_id").select(F.col("doc_id").alias(name))
+    return docs.withColumn(name, _identity()).join(others, name, "left_anti").select(*docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
