@@ -31,6 +31,19 @@ LOSS_ROLE = "assistant"
 ROLE_NAMES = {"human": "user", "prompter": "user", "gpt": "assistant", "model": "assistant", "bot": "assistant"}
 
 
+def plain_text(value) -> str:
+    """Text of a JSON value: of a list, the texts of its parts; of an object, its ``text``, else its JSON.
+
+    Half surrogates, which no file can hold, become question marks.
+    """
+    if isinstance(value, list):
+        return "".join(map(plain_text, value))
+    if isinstance(value, dict) and isinstance(value.get("text"), str):
+        value = value["text"]
+    text = "" if value is None else value if isinstance(value, str) else json.dumps(value, ensure_ascii=False)
+    return text.encode("utf-8", "replace").decode()
+
+
 @dataclass(frozen=True)
 class Mapping:
     """Where the turns of a layout are.
@@ -52,14 +65,17 @@ class Mapping:
 
     def turns(self, record: dict) -> Iterator[tuple[str, str]]:
         for role, fields in self.single:
-            texts = [str(record[field]) for field in fields if record.get(field) not in (None, "")]
+            texts = [text for text in (plain_text(record.get(field)) for field in fields) if text]
             if texts or role != "system":
                 yield role, "\n\n".join(texts)
         if self.many:
             items, role, text = self.many
-            for item in record.get(items) or ():
-                name = item.get(role) or ""
-                yield ROLE_NAMES.get(name, name), item.get(text) or ""
+            listed = record.get(items) or []
+            for item in listed if isinstance(listed, list) else [listed]:
+                if not isinstance(item, dict):
+                    item = {text: item}
+                name = plain_text(item.get(role))
+                yield ROLE_NAMES.get(name, name), plain_text(item.get(text))
 
 
 LAYOUTS = (
@@ -72,6 +88,7 @@ LAYOUTS = (
     Mapping(many=("messages", "role", "content")),
     Mapping(many=("conversations", "from", "value")),
     Mapping((("system", ("system",)),), ("conversations", "from", "value")),
+    Mapping((("system", ("system",)),), ("messages", "role", "content")),
 )
 
 _KNOWN_FIELDS = frozenset().union(*(layout.paths() for layout in LAYOUTS))
@@ -83,6 +100,8 @@ def fingerprint(paths: frozenset[str] | set[str]) -> str:
 
 
 MAPPINGS = {fingerprint(layout.paths()): layout for layout in LAYOUTS}
+#: Lists without a message that has both fields.
+MAPPINGS |= {fingerprint({layout.many[0]}): layout for layout in LAYOUTS if layout.many and not layout.single}
 
 
 def field_paths(value, prefix: str = "") -> Iterator[str]:
@@ -134,14 +153,14 @@ def format_record(record: str | None) -> tuple[str | None, str | None, list[list
     """Fingerprint, formatted text and loss mask of a JSON record."""
     try:
         value = json.loads(record or "")
-    except json.JSONDecodeError:
-        return None, None, None
-    if not isinstance(value, dict):
+        if not isinstance(value, dict):
+            return None, None, None
+        layout = fingerprint(set(field_paths(value)))
+        if layout not in MAPPINGS:
+            return layout, None, None
+        return layout, *render(list(MAPPINGS[layout].turns(value)))
+    except (ValueError, RecursionError):  # no JSON, or nested too deeply to read
         return None, None, None
-    layout = fingerprint(set(field_paths(value)))
-    if layout not in MAPPINGS:
-        return layout, None, None
-    return layout, *render(list(MAPPINGS[layout].turns(value)))
 
 
 def format_chats(record: Column) -> Column:
@@ -149,8 +168,10 @@ def format_chats(record: Column) -> Column:
 
     The mask lists ``[start, length]`` in characters of ``formatted``.  A
     record of an unknown layout has only its fingerprint, for which a mapping
-    can then be added; what is no JSON object has nulls throughout.  Null
-    texts and roles count as empty.
+    can then be added; what is no JSON object, or is nested too deeply to be
+    read, has nulls throughout.  Null texts and roles count as empty, and a
+    message that is no object is a text without a role.  Numbers, lists of
+    parts and the like count as :func:`plain_text` has them.
     """
 
     @F.pandas_udf("layout string, formatted string, loss_mask array<array<long>>")

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -127,3 +128,25 @@ def test_conversation_rows_become_records(spark):
     found = {r[0]: json.loads(r[1])["messages"] for r in table.groupBy("conv_id").agg(chat.conversation_records()).collect()}
     assert [(m["role"], m["content"]) for m in found[1]] == [("user", "a"), ("user", "b"), ("assistant", "")]
     assert [(m["role"], m["content"]) for m in found[None]] == [("", "x")]
+
+
+@pytest.mark.parametrize(
+    "record, turns",
+    [  # made-up records
+        ({"messages": [{"role": "user", "content": [{"type": "text", "text": "a"}, "b", {"type": "image"}]}]}, [("user", 'ab{"type": "image"}')]),
+        ({"messages": [{"role": "human", "content": 7}, "loose", None]}, [("user", "7"), ("", "loose"), ("", "")]),
+        ({"messages": []}, []),
+        ({"messages": "loose"}, [("", "loose")]),
+        ({"system": "s", "messages": [{"role": 3, "content": None}]}, [("system", "s"), ("3", "")]),
+        ({"prompt": ["x", "y"], "response": False, "id": 4}, [("user", "xy"), ("assistant", "false")]),
+        ({"prompt": "\ud800", "response": "b"}, [("user", "?"), ("assistant", "b")]),
+    ],
+)
+def test_unusual_records(record, turns):
+    assert chat.parse(chat.format_record(json.dumps(record))[1]) == turns
+
+
+def test_records_that_cannot_be_read():
+    deep = '{"messages": ' + "[" * 90_000 + "]" * 90_000 + "}"
+    for record in (None, "", "[1]", "{", deep):
+        assert chat.format_record(record) == (None, None, None)
