@@ -50,7 +50,8 @@ def current(spark: SparkSession, folder: str) -> DataFrame:
 SPLIT_RULES = f"{CLEANING_RULES}-split-v2"
 
 
-def _split_key(spark: SparkSession, folder: str, fraction: float, seed: int) -> str:
+def split_key(spark: SparkSession, folder: str, fraction: float = 0.1, seed: int = 1) -> str:
+    """The key of the stored split, and of what is fitted on it."""
     fingerprint = files_fingerprint(spark, table_path(folder, "film_ratings"))
     return f"{SPLIT_RULES}-f{fraction}-s{seed}-{fingerprint}"
 
@@ -68,7 +69,7 @@ def split_of(spark: SparkSession, folder: str, fraction: float = 0.1, seed: int
     application's checkpoint folder, so reuse spans the jobs of one
     application.
     """
-    key = _split_key(spark, folder, fraction, seed)
+    key = split_key(spark, folder, fraction, seed)
     stored = stored_table(spark, "three-way-split", key)
     if stored is not None:
         return stored.select("user_id", "item_id", "rating", "ts", "split", "repaired_outer", "repaired_inner")
@@ -82,7 +83,7 @@ def split_of(spark: SparkSession, folder: str, fraction: float = 0.1, seed: int
 def split_report_of(spark: SparkSession, folder: str, fraction: float = 0.1, seed: int = 1) -> DataFrame:
     """Rows per split and repaired rows, as reported when the stored split was written."""
     split_of(spark, folder, fraction, seed)
-    path = stored_path(spark, "three-way-split", _split_key(spark, folder, fraction, seed))
+    path = stored_path(spark, "three-way-split", split_key(spark, folder, fraction, seed))
     return spark.read.parquet(f"{path}.report")
 
 
