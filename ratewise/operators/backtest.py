@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratewise.operators.drift import latest_drifts
 from ratewise.session import materialize
 
 _SECONDS_PER_DAY = 86_400
@@ -20,12 +21,14 @@ def utc_year(seconds: Column) -> Column:
     return F.year(F.date_from_unix_date(F.floor(seconds / _SECONDS_PER_DAY).cast("int")))
 
 
-def yearly_backtest(ratings: DataFrame, lam: float = 3.0) -> DataFrame:
+def yearly_backtest(ratings: DataFrame, lam: float = 3.0, drift: bool = False) -> DataFrame:
     """A row per year with ratings in it and before it, scored by a model of the earlier ratings only.
 
     Returns ``year, n_train, n, n_cold, rmse, rmse_mean``: rows fitted on,
     rows scored, scored rows whose item or user is new, and the error of the
-    model and of the plain mean.  A new item or user has no effect.
+    model and of the plain mean.  A new item or user has no effect.  With
+    ``drift`` there is also ``rmse_drift``: the error once each item's latest
+    earlier drift is added.
     """
     rows = materialize(ratings.select("user_id", "item_id", "rating", utc_year(F.col("ts")).alias("year")))
     totals = rows.groupBy("year").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("stars")).orderBy("year").collect()
@@ -36,7 +39,7 @@ def yearly_backtest(ratings: DataFrame, lam: float = 3.0) -> DataFrame:
         n, stars = n + total["n"], stars + total["stars"]
     if not fits:
         return rows.sparkSession.createDataFrame(
-            [], "year int, n_train long, n long, n_cold long, rmse double, rmse_mean double"
+            [], "year int, n_train long, n long, n_cold long, rmse double, rmse_mean double" + ", rmse_drift double" * drift
         )
 
     def effects(of: DataFrame, key: str, explained) -> DataFrame:
@@ -62,9 +65,13 @@ def yearly_backtest(ratings: DataFrame, lam: float = 3.0) -> DataFrame:
     n_train, mean = (F.create_map(*[F.lit(v) for y, fit in fits.items() for v in (y, fit[i])])[F.col("year")] for i in (0, 1))
     error = F.col("rating") - mean
     left_over = error - F.coalesce("b_i", F.lit(0.0)) - F.coalesce("b_u", F.lit(0.0))
+    errors = {"rmse": left_over, "rmse_mean": error}
+    if drift:
+        scored = scored.join(latest_drifts(rows, list(fits), lam), ["item_id", "year"], "left")
+        latest = F.col("last_total") - (mean + F.col("b_i")) * F.col("last_n")
+        errors["rmse_drift"] = left_over - F.coalesce(latest, F.lit(0.0))
     return scored.groupBy("year").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("b_i").isNull() | F.col("b_u").isNull()).alias("n_cold"),
-        F.sqrt(F.avg(left_over * left_over)).alias("rmse"),
-        F.sqrt(F.avg(error * error)).alias("rmse_mean"),
-    ).select("year", n_train.cast("long").alias("n_train"), "n", "n_cold", "rmse", "rmse_mean")
+        *[F.sqrt(F.avg(e * e)).alias(name) for name, e in errors.items()],
+    ).select("year", n_train.cast("long").alias("n_train"), "n", "n_cold", *errors)
