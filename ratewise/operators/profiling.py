@@ -10,24 +10,32 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.functions.bins import bin_index, lowest_bin
 from ratewise.functions.ratings import star_band
+from ratewise.session import materialize
 
 HISTOGRAM_SCHEMA = "bin bigint, center double, n bigint"
 DENSITY_SCHEMA = "i int, x double, density double"
 
 
 def dataset_summary(df: DataFrame) -> DataFrame:
-    """One row: n_ratings, n_users, n_items (exact distinct counts) and mean_rating."""
-    return df.agg(
-        F.count(F.lit(1)).alias("n_ratings"),
-        F.count_distinct("user_id").alias("n_users"),
-        F.count_distinct("item_id").alias("n_items"),
-        F.avg("rating").alias("mean_rating"),
+    """One row: n_ratings, n_users, n_items (exact distinct counts) and mean_rating.
+
+    Users and items are counted apart: two distinct counts in one aggregate
+    would shuffle every row once for each of them.
+    """
+    users = df.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count("rating").alias("rated"), F.sum("rating").alias("total")
     )
+    items = df.select("item_id").distinct().agg(F.count("item_id"))
+    return users.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_ratings"),
+        F.count("user_id").alias("n_users"),
+        F.try_divide(F.sum("total"), F.sum("rated")).alias("mean_rating"),
+    ).select("n_ratings", "n_users", items.scalar().alias("n_items"), "mean_rating")
 
 
 def approx_dataset_summary(df: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -50,17 +58,18 @@ def _empty(df: DataFrame, schema: str) -> DataFrame:
     return df.sparkSession.createDataFrame([], schema)
 
 
-def fixed_width_histogram(df: DataFrame, column: str, width: float, eps: float = 0.0) -> DataFrame:
-    """Bins of ``width`` centred on multiples of it, right-closed, empty inner bins as 0."""
-    low = df.agg(F.min(column).alias("lo")).first()["lo"]
+def _value_counts(df: DataFrame, column: Column | str) -> DataFrame:
+    """``v, w``: each value and its number of rows, stored so that ``df`` is computed once however often they are read."""
+    values = df.select(F.col(column).alias("v") if isinstance(column, str) else column.alias("v")).where(F.col("v").isNotNull())
+    return materialize(values.groupBy("v").agg(F.count(F.lit(1)).alias("w")), "value-counts")
+
+
+def _histogram(counted: DataFrame, low: float | None, width: float, eps: float = 0.0) -> DataFrame:
     if low is None:
-        return _empty(df, HISTOGRAM_SCHEMA)
+        return _empty(counted, HISTOGRAM_SCHEMA)
     first = lowest_bin(low, width, eps)
     binned = (
-        df.where(F.col(column).isNotNull())
-        .select(bin_index(F.col(column), width, first, eps).alias("bin"))
-        .groupBy("bin")
-        .agg(F.count(F.lit(1)).alias("n"))
+        counted.select(bin_index(F.col("v"), width, first, eps).alias("bin"), "w").groupBy("bin").agg(F.sum("w").alias("n"))
     )
     span = binned.agg(F.min("bin").alias("lo"), F.max("bin").alias("hi"))
     every = span.select(F.explode(F.sequence("lo", "hi")).alias("bin"))
@@ -71,18 +80,25 @@ def fixed_width_histogram(df: DataFrame, column: str, width: float, eps: float =
     )
 
 
+def fixed_width_histogram(df: DataFrame, column: str, width: float, eps: float = 0.0) -> DataFrame:
+    """Bins of ``width`` centred on multiples of it, right-closed, empty inner bins as 0."""
+    counted = _value_counts(df, column)
+    return _histogram(counted, counted.agg(F.min("v").alias("lo")).first()["lo"], width, eps)
+
+
 def fixed_count_histogram(df: DataFrame, column: str, bins: int = 30) -> DataFrame:
     """``bins`` bins spanning the values: width (max - min) / (bins - 1).
 
     A constant column gives one bin 0 centred on the value.
     """
-    row = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi"), F.count(column).alias("n")).first()
-    if row["n"] == 0:
+    counted = _value_counts(df, column)
+    row = counted.agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.sum("w").alias("n")).first()
+    if not row["n"]:
         return _empty(df, HISTOGRAM_SCHEMA)
     width = (row["hi"] - row["lo"]) / (bins - 1)
     if width == 0:
         return df.sparkSession.createDataFrame([(0, float(row["lo"]), int(row["n"]))], HISTOGRAM_SCHEMA)
-    return fixed_width_histogram(df, column, width)
+    return _histogram(counted, row["lo"], width)
 
 
 def activity_counts(df: DataFrame, key: str) -> DataFrame:
@@ -134,26 +150,27 @@ def kernel_density(values: DataFrame, column: str = "x", points: int = 512) -> D
     """Gaussian kernel density of ``column`` at ``points`` evenly spaced points.
 
     The grid runs from the minimum to the maximum inclusive.  Values are
-    first collapsed to distinct values with weights, and each distinct
+    first collapsed to distinct values with weights, which are stored, and each distinct
     value adds its kernel to every grid point, so the work depends on the
     number of distinct values, not on the number of rows.
     """
-    x = F.col(column).cast("double")
-    quart = F.percentile(x, [0.25, 0.75])
-    stats = values.where(x.isNotNull()).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min(x).alias("lo"),
-        F.max(x).alias("hi"),
-        F.stddev_samp(x).alias("sd"),
+    weighted = _value_counts(values, F.col(column).cast("double"))
+    quart = F.percentile("v", [0.25, 0.75], F.col("w"))
+    stats = weighted.agg(
+        F.sum("w").alias("n"),
+        F.min("v").alias("lo"),
+        F.max("v").alias("hi"),
+        (F.sum(F.col("v") * F.col("w")) / F.sum("w")).alias("mean"),
         (quart[1] - quart[0]).alias("iqr"),
     ).first()
-    n = stats["n"]
+    n = stats["n"] or 0
     if n < 2:
         return _empty(values, DENSITY_SCHEMA)
     lo, hi = float(stats["lo"]), float(stats["hi"])
-    h = silverman_bandwidth(n, stats["sd"], stats["iqr"], lo)
+    squares = weighted.agg(F.sum(F.col("w") * F.pow(F.col("v") - F.lit(stats["mean"]), 2))).first()[0]
+    sd = math.sqrt(squares / (n - 1)) if hi > lo else 0.0
+    h = silverman_bandwidth(n, sd, stats["iqr"], lo)
     step = (hi - lo) / (points - 1)
-    weighted = values.where(x.isNotNull()).groupBy(x.alias("v")).agg(F.count(F.lit(1)).alias("w"))
     grid_x = F.when(F.col("i") == F.lit(points), F.lit(hi)).otherwise(
         F.lit(lo) + (F.col("i") - 1).cast("double") * F.lit(step)
     )
