@@ -32,7 +32,8 @@ UNPACKED_SCHEMA = T.StructType(
     ]
 )
 
-_BATCH_LINES = 50_000
+#: Lines of a member are read and passed on in pieces of about this many bytes.
+_BATCH_BYTES = 4 << 20
 
 #: What the standard library raises for truncated, corrupt, encrypted or unsupported archives.
 _UNREADABLE = (
@@ -49,14 +50,6 @@ _UNREADABLE = (
 )
 
 
-def _member_lines(data: bytes) -> list[str]:
-    """Split a member on LF; a final empty piece after the last LF is not a line."""
-    pieces = data.decode("utf-8", errors="replace").split("\n")
-    if pieces and pieces[-1] == "":
-        pieces.pop()
-    return pieces
-
-
 def _error_row(archive_id: int, path: str, exc: Exception) -> pd.DataFrame:
     return pd.DataFrame(
         {
@@ -74,8 +67,8 @@ def _unpack_one(archive_id: int, path: str, content: bytes) -> Iterator[pd.DataF
     """Yield line batches of one archive, or one error row if it cannot be read.
 
     The archive is verified (directory and member checksums) before any
-    line is emitted, so an unreadable archive yields no line at all; members
-    are then read one at a time to bound memory.
+    line is emitted, so an unreadable archive yields no line at all.  Both
+    passes decompress a piece at a time, so memory does not grow with a member.
     """
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
@@ -89,19 +82,20 @@ def _unpack_one(archive_id: int, path: str, content: bytes) -> Iterator[pd.DataF
         for member in archive.infolist():
             if member.is_dir():
                 continue
-            lines = _member_lines(archive.read(member))
-            for start in range(0, len(lines), _BATCH_LINES):
-                chunk = lines[start : start + _BATCH_LINES]
-                yield pd.DataFrame(
-                    {
-                        "archive_id": archive_id,
-                        "path": path,
-                        "member": member.filename,
-                        "line_no": range(start + 1, start + 1 + len(chunk)),
-                        "line": chunk,
-                        "error": None,
-                    }
-                )
+            line_no = 1
+            with io.BufferedReader(archive.open(member), _BATCH_BYTES) as file:
+                while lines := file.readlines(_BATCH_BYTES):  # split on LF only
+                    yield pd.DataFrame(
+                        {
+                            "archive_id": archive_id,
+                            "path": path,
+                            "member": member.filename,
+                            "line_no": range(line_no, line_no + len(lines)),
+                            "line": [line.removesuffix(b"\n").decode("utf-8", errors="replace") for line in lines],
+                            "error": None,
+                        }
+                    )
+                    line_no += len(lines)
 
 
 def _unpack_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ratewise.functions.text import parse_decimal, parse_long
 from ratewise.operators.ingest import ingest_archives
+from ratewise.sources import archives as archives_source
 from ratewise.sources.archives import archive_lines, unpack_archives, unreadable_archives
 from ratewise.sources.tables import ARCHIVE_SCHEMA
 
@@ -50,6 +51,22 @@ def test_lines_of_every_member(archives):
     assert got == sorted(expected)
 
 
+def test_members_longer_than_a_piece(monkeypatch):
+    """Lines keep their numbers and text across pieces: other line breaks, broken UTF-8, no last LF."""
+    monkeypatch.setattr(archives_source, "_BATCH_BYTES", 64)
+    data = b"".join(b"%d\r\x0b\xc3\xa9 \xe2\x82\n\n" % i for i in range(500)) + b"x" * 1000 + b"\nend"  # made up
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+        archive.writestr("long.dat", data)
+        archive.writestr("empty.dat", b"")
+        archive.writestr("blank.dat", b"\n")
+    frames = list(archives_source._unpack_one(7, "a.zip", buffer.getvalue()))
+    rows = [row for frame in frames for row in zip(frame["member"], frame["line_no"], frame["line"])]
+    expected = [("long.dat", i, line) for i, line in enumerate(data.decode("utf-8", "replace").split("\n"), 1)]
+    assert rows == [*expected, ("blank.dat", 1, "")]
+    assert max(map(len, frames)) < 20
+
+
 def test_truncated_archive_is_listed(archives):
     bad = unreadable_archives(unpack_archives(archives)).collect()
     assert [(r["archive_id"], r["path"]) for r in bad] == [(3, "c.zip")]
