@@ -128,3 +128,10 @@ def split_report_job(spark: SparkSession, folder: str) -> DataFrame:
     return split_report_of(spark, folder).select(
         "split", "n_rows", "n_repaired_outer", "n_repaired_inner"
     ).orderBy(F.col("split"))
+
+
+SPLIT_REPORT_SQL = f"""WITH {SPLIT_CTES}
+SELECT split, count(*) AS n_rows, CAST(count_if(o.was_repaired) AS BIGINT) AS n_repaired_outer,
+       CAST(count_if(coalesce(i.was_repaired, FALSE)) AS BIGINT) AS n_repaired_inner
+FROM three_way JOIN outer_repaired o USING (user_id, item_id) LEFT JOIN inner_repaired i USING (user_id, item_id)
+GROUP BY split"""

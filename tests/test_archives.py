@@ -1,6 +1,7 @@
 """Archive unpacking and loading on zip files built here (all content made up for the test)."""
 
 import io
+import os
 import zipfile
 from datetime import datetime
 
@@ -12,6 +13,9 @@ from ratewise.operators.ingest import ingest_archives
 from ratewise.sources import archives as archives_source
 from ratewise.sources.archives import archive_lines, unpack_archives, unreadable_archives
 from ratewise.sources.tables import ARCHIVE_SCHEMA
+from ratewise.streaming.archives import maintain_archive_load, read_archive_ratings, read_unreadable
+from ratewise.streaming.batches import stream_folder
+from tests.test_streams import land
 
 RATINGS = "1::10::4.0::100\n2::10::3.5::101\nx::10::4::102\n3::20::five::103\n\n4::30::2::104\n"
 MOVIES = "10::First (1999)::Drama\n20::Second: a, b (2001)::Comedy|Drama\n10::First, again (1999)::Drama\n"
@@ -83,6 +87,22 @@ def test_load_joins_titles_of_the_same_archive(archives):
     ]
 
 
+def test_stream_loads_each_archive_once(archives, spark, tmp_folder):
+    """Archives land one by one, and the job stops and starts in between."""
+    landing, root = f"{tmp_folder}/landing", f"{tmp_folder}/state"
+    os.makedirs(landing)
+    rows = lambda df: sorted(df.collect(), key=str)
+    for i in (3, 1, 2):
+        land(archives.where(F.col("archive_id") == i), landing, f"part{i}")
+        for _ in range(2):  # the second start finds nothing new
+            maintain_archive_load(stream_folder(spark, landing, ARCHIVE_SCHEMA), root)
+        landed = spark.read.schema(ARCHIVE_SCHEMA).parquet(landing)
+        loaded = read_archive_ratings(spark, root)
+        assert rows(loaded) == rows(ingest_archives(unpack_archives(landed)).select(*loaded.columns))
+    assert loaded.count() == 4
+    assert [r["archive_id"] for r in read_unreadable(spark, root).collect()] == [3]
+
+
 def test_damaged_and_encrypted_archives_are_listed(spark):
     """Every archive either loads whole or is listed; none stops the load."""
     good = _zip({"export/ratings.dat": RATINGS, "export/movies.dat": MOVIES})
