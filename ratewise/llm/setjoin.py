@@ -35,6 +35,9 @@ TREES = 12
 NODE_SETS = 1 << 10
 DEPTH = 4
 
+#: Blocks of a node that is still larger at full depth, in times ``NODE_SETS``; every two blocks meet.
+BLOCK_NODES = 32
+
 #: Minwise values of a set: all give a bit to its sketch, the first ones are also tokens to branch by.
 VALUES = 512
 TOKENS = 128
@@ -132,7 +135,9 @@ def small_nodes(sets: DataFrame, trees: int = TREES, node_sets: int = NODE_SETS,
     """``node, id, sketch``: all sets (``id, sketch, tokens``) in the small nodes of each tree that hold more than one.
 
     Nodes that are still large at full depth hold sets that are very much
-    alike; they are dealt at random, anew in each tree.
+    alike, most of which the first comparisons reach.  They stay whole, or are
+    cut into large blocks of which every two meet in a node, so that no pair
+    of theirs is parted.
     """
     roots = F.explode(F.expr(f"transform(sequence(1, {trees}), i -> xxhash64(i))"))
     placed = sets.select("id", "sketch", "tokens", roots.alias("root")).select("id", "sketch", _branch("root").alias("node"))
@@ -145,7 +150,9 @@ def small_nodes(sets: DataFrame, trees: int = TREES, node_sets: int = NODE_SETS,
             break
         rest = placed.join(large, "node")
         if level == depth:
-            small.append(rest.select(F.expr(f"xxhash64(node, pmod(xxhash64(node, id), n div {node_sets} + 1))").alias("node"), "id", "sketch"))
+            blocks = rest.withColumn("blocks", F.expr(f"n div {BLOCK_NODES * node_sets} + 1")).withColumn("own", F.expr("pmod(xxhash64(id), blocks)"))
+            pairs = blocks.withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)"))).where("own != other or blocks = 1")
+            small.append(pairs.select(F.expr("xxhash64(node, least(own, other), greatest(own, other))").alias("node"), "id", "sketch"))
         else:
             of_set = materialize(rest.groupBy("id").agg(F.collect_list("node").alias("nodes")), "large-nodes")  # one node a tree
             again = sets.join(of_set.hint("merge"), "id").select("id", "sketch", "tokens", F.explode("nodes").alias("parent"))

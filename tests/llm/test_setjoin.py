@@ -4,8 +4,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from ratewise.llm.setjoin import minwise_values, shingle_set, similar_sets, sketch
+from ratewise.llm.setjoin import TOKENS, minwise_values, shingle_set, similar_sets, sketch, small_nodes
 
 
 def plain_groups(rows):
@@ -66,3 +67,12 @@ def test_sketches_tell_the_similarity():
 def test_shingles():
     assert shingle_set("A b\tA  b") == {b"a b", b"b a"}
     assert shingle_set(" X ") == {b"x"} and shingle_set(None) == shingle_set(" ") == set()
+
+
+def test_sets_that_no_branch_parts_all_meet(spark):
+    same = F.lit(bytes(4 * TOKENS))  # every set follows the same tokens
+    sets = spark.range(600).select("id", F.lit(b"").alias("sketch"), same.alias("tokens"))
+    met = set()
+    for row in small_nodes(sets, trees=1, node_sets=4).groupBy("node").agg(F.collect_list("id").alias("ids")).collect():
+        met.update((a, b) for a in row["ids"] for b in row["ids"] if a < b)
+    assert len(met) == 600 * 599 // 2
