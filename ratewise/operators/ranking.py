@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ratewise.operators.effects import fit_effects
 from ratewise.operators.evaluation import split_parts
+from ratewise.operators.lookup import look_up
 from ratewise.operators.positions import with_position
 
 
@@ -27,7 +28,7 @@ def first_unrated(users: DataFrame, rated: DataFrame, ranked: DataFrame, k: int
     """
     by_place = Window.partitionBy("user_id").orderBy("position")
     passed = (
-        rated.join(ranked.select("item_id", "position"), "item_id")
+        look_up(rated, ranked.select("item_id", "position"), "item_id")
         .select("user_id", (F.col("position") - F.row_number().over(by_place)).alias("unrated_before"))
         .where(F.col("unrated_before") < k)
         .groupBy("user_id")
@@ -35,7 +36,7 @@ def first_unrated(users: DataFrame, rated: DataFrame, ranked: DataFrame, k: int
     )
     places = F.array(*[F.coalesce(f"before_{n}", F.lit(0)) + n for n in range(1, k + 1)])
     listed = users.join(passed, "user_id", "left").select("user_id", F.posexplode(places).alias("place", "position"))
-    return listed.join(ranked, "position").select("user_id", (F.col("place") + 1).alias("rank"), *ranked.columns)
+    return look_up(listed, ranked, "position").select("user_id", (F.col("place") + 1).alias("rank"), *ranked.columns)
 
 
 def by_effect(items: DataFrame) -> DataFrame:
