@@ -256,7 +256,7 @@ def repeated_stretches(docs: DataFrame, length: int = 200, sorted_segments: int
         .select("anchor", (F.col("low") != F.col("high")).alias("differ")),
         "repeated-anchors",
     )
-    shared = materialize(found.join(anchors, "anchor"), "shared-segments")
+    shared = materialize(found.join(anchors, "anchor"), "matching-segments")
     known = materialize(scanned.where("anchor is null").select(stretch), "known-stretches")
     release(scanned, anchors)
 
