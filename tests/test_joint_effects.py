@@ -52,3 +52,16 @@ def test_stored_ratings(spark):
         worst = max(worst, abs(r["effect"] - want))
     assert len(table) == len(want_items) + len(want_users)
     assert worst < 1e-5
+
+
+def test_groups_of_users_that_rate_no_common_items(spark):
+    """Levels within each group settle in a few steps, though nothing but the penalty holds them."""
+    rows = [
+        (100 * group + user, 100 * group + item, (user * 7 + item * 3 + user * item) % 5 / 2 + 0.5 + group)
+        for group in range(3) for user in range(60) for item in range(40)
+    ]
+    df = spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating double")
+    _, items, users = fit_joint_effects(df, lam=3.0, max_sweeps=30)
+    _, want_items, want_users = _exact(rows, 3.0)
+    assert {r["item_id"]: r["b_i"] for r in items.collect()} == pytest.approx(want_items, abs=1e-6)
+    assert {r["user_id"]: r["b_u"] for r in users.collect()} == pytest.approx(want_users, abs=1e-6)
