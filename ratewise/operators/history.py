@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from ratewise.functions.ratings import is_valid_rating_row
 from ratewise.operators.cleaning import KEY, LOG_COLUMNS
-from ratewise.operators.positions import with_totals_before
 from ratewise.session import materialize
 
+#: Ratings of one user or item that one task goes through in order of time.
+SLICE_ROWS = 1 << 20
+
 
 def rating_versions(log: DataFrame) -> DataFrame:
     """Every rating that was ever current, with ``valid_to``: when the next one replaced it, or null.
@@ -36,27 +38,44 @@ def ratings_at(versions: DataFrame, moment: str) -> DataFrame:
     return versions.where(held).select(*LOG_COLUMNS)
 
 
-def _earlier(ratings: DataFrame, key: str, name: str) -> DataFrame:
-    """``key, ts`` with the number and mean rating of the key's rows at a smaller ``ts``.
+def _time_cuts(ratings: DataFrame, key: str, most_rows: int) -> DataFrame:
+    """``key, _cuts`` for keys with over ``most_rows`` ratings: times that cut them into slices of about that size at most."""
+    popular = materialize(ratings.groupBy(key).count().where(F.col("count") > most_rows), "popular-keys")
+    slices = (popular.agg(F.max("count")).first()[0] or 0) // most_rows + 2
+    cuts = F.percentile_approx("ts", [i / slices for i in range(1, slices)])
+    return materialize(ratings.join(F.broadcast(popular), key).groupBy(key).agg(cuts.alias("_cuts")), "time-cuts")
+
+
+def _with_earlier(rows: DataFrame, ratings: DataFrame, key: str, name: str, most_rows: int) -> DataFrame:
+    """Add the number and mean rating of the key's ``ratings`` at a smaller ``ts`` to ``rows``, the same with more columns.
 
-    Totals run over all keys in order of key and time, so that a key with very
-    many ratings is split over tasks; what came before the key is taken off.
-    Ratings are multiples of one half, so all sums are exact.
+    All rows travel once.  Those of a key with very many ratings are cut into
+    slices of time, so that no task has to go through all of them; what came
+    before a slice is added on top.  Only such keys, at most one for every
+    ``most_rows`` ratings, are sent to all tasks.  Ratings are multiples of one
+    half, so all sums are exact.
     """
-    moments = ratings.groupBy(key, "ts").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
-    running = materialize(with_totals_before(moments, ["n", "total"], key, "ts"), "running-totals")
-    first = running.groupBy(key).agg(F.min("n").alias("n_before"), F.min("total").alias("total_before"))
-    n, total = F.col("n") - F.col("n_before"), F.col("total") - F.col("total_before")
-    return running.join(first, key).select(key, "ts", n.alias(f"{name}_n"), F.when(n > 0, total / n).alias(f"{name}_mean"))
+    cuts = F.broadcast(_time_cuts(ratings, key, most_rows))
+    piece = F.coalesce(F.array_size(F.filter("_cuts", lambda cut: cut < F.col("ts"))), F.lit(0)).alias("_slice")
+    sliced = rows.join(cuts, key, "left").select(*rows.columns, piece)
+    n, total = F.count(F.lit(1)), F.sum("rating")
+    sizes = ratings.join(cuts, key).groupBy(key, piece).agg(n.alias("n"), total.alias("total"))
+    slices_before = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select(key, "_slice", *[F.sum(c).over(slices_before).alias(f"_{c}_before") for c in ("n", "total")])
+    earlier = Window.partitionBy(key, "_slice").orderBy("ts").rangeBetween(Window.unboundedPreceding, -1)
+    summed = sliced.withColumns({"_n": n.over(earlier), "_total": total.over(earlier)}).join(F.broadcast(before), [key, "_slice"], "left")
+    n, total = (F.coalesce(f"_{c}", F.lit(0)) + F.coalesce(f"_{c}_before", F.lit(0)) for c in ("n", "total"))
+    return summed.select(*rows.columns, n.alias(f"{name}_n"), F.when(n > 0, total / n).alias(f"{name}_mean"))
 
 
-def ratings_with_history(ratings: DataFrame) -> DataFrame:
+def ratings_with_history(ratings: DataFrame, most_rows: int = SLICE_ROWS) -> DataFrame:
     """Each current rating beside the number and mean of its user's and its item's earlier ratings.
 
     Only ratings with a smaller ``ts`` count, so no row sees itself, its
     equals in time or anything later.  Without earlier ratings the number is
-    0 and the mean null.
+    0 and the mean null.  One task goes through about ``most_rows`` ratings of a
+    user or item at most.
     """
-    users, items = _earlier(ratings, "user_id", "user"), _earlier(ratings, "item_id", "item")
-    joined = ratings.select(*KEY, "rating", "ts").join(users, ["user_id", "ts"]).join(items, ["item_id", "ts"])
-    return joined.select(*KEY, "rating", "ts", "user_n", "user_mean", "item_n", "item_mean")
+    ratings = ratings.select(*KEY, "rating", "ts")
+    by_user = _with_earlier(ratings, ratings, "user_id", "user", most_rows)
+    return _with_earlier(by_user, ratings, "item_id", "item", most_rows)
