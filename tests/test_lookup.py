@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ratewise.operators.effects import fit_effects
 from ratewise.operators.evaluation import ModelSpec, with_fits
+from ratewise.operators.splitting import repair_holdout
 
 
 @pytest.fixture
@@ -41,3 +42,13 @@ def test_held_out_ratings_of_one_item_meet_their_fits_in_many_tasks(spark, plain
     per_task = [row["count"] for row in scored.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 1000
     assert max(per_task) < 500
+
+
+def test_held_out_ratings_of_one_item_are_judged_by_many_tasks(spark, plain_joins):
+    split = spark.range(1000).select(
+        F.col("id").alias("user_id"), F.lit(7).cast("long").alias("item_id"), F.lit(4.0).alias("rating"), F.lit(1).alias("ts"),
+        (F.col("id") % 2 == 0).alias("is_holdout"),
+    )
+    repaired = repair_holdout(split)
+    assert "SortMergeJoin [item_id" not in repaired._jdf.queryExecution().executedPlan().toString()  # all of an item in one task
+    assert repaired.where("was_repaired").count() == 500
