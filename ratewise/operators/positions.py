@@ -16,17 +16,6 @@ from ratewise.session import materialize
 _ROW_BITS = 33
 
 
-def with_totals_before(df: DataFrame, amounts: list[str], *order: str) -> DataFrame:
-    """Replace each of ``amounts`` by its sum over all rows that come before the row in ``order``, which is unique."""
-    placed = materialize(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    sizes = placed.groupBy("_range").agg(*[F.sum(amount).alias(amount) for amount in amounts])
-    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
-    ranges = sizes.select("_range", *[F.coalesce(F.sum(a).over(before), F.lit(0)).alias(f"_{a}") for a in amounts])
-    within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    summed = placed.withColumns({a: F.coalesce(F.sum(a).over(within), F.lit(0)) for a in amounts}).join(ranges, "_range")
-    return summed.select(*[(F.col(c) + F.col(f"_{c}")).alias(c) if c in amounts else F.col(c) for c in df.columns])
-
-
 def _with_sum_before(placed: DataFrame, size: Column) -> DataFrame:
     """Add ``_before``: the sum of ``size`` over all ranges before the row's ``_range``."""
     sizes = placed.groupBy("_range").agg(size.alias("_size"))
