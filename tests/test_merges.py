@@ -6,7 +6,8 @@ import os
 from ratewise.operators.catalogue import compact_catalogue_table, merge_catalogue_table, read_catalogue_table
 from ratewise.operators.cleaning import compact_current_table, merge_into_table, read_current_table
 from ratewise.sources.exports import parse_catalogue_lines
-from ratewise.streaming.batches import read_batches, write_batch
+from ratewise.streaming.batches import compact_batches, read_batches, write_batch
+from ratewise.streaming.item_activity import rating_deltas
 
 LOG = "user_id bigint, item_id bigint, rating double, ts bigint, ingested_at timestamp"
 T0 = dt.datetime(2020, 1, 1)
@@ -77,3 +78,30 @@ def test_replayed_batch_is_read_once(spark, tmp_folder):
     rows.write.parquet(f"{root}/rows/batch_id=2/attempt=aunfinished")
     back = read_batches(spark, root, rows.schema)
     assert sorted(tuple(r) for r in back.collect()) == [(1, "a", 0), (1, "a", 1), (2, "b", 0)]
+
+
+def test_single_batch_is_compacted_where_it_is(spark, tmp_folder):
+    root = f"{tmp_folder}/sink"
+    rows = spark.createDataFrame([(1, 2), (2, 5)], "k bigint, n bigint")
+    totals = lambda stored: stored.groupBy("k").agg({"n": "sum"}).toDF("k", "n")
+    compact = lambda through: sorted(tuple(r) for r in compact_batches(spark, root, rows.schema, totals, through).collect())
+    write_batch(rows, root, 0)
+    before = {f for f in _files(root) if "/rows/" in f}
+    assert compact(0) == compact(0) == [(1, 2), (2, 5)]
+    assert {f for f in _files(root) if "/rows/" in f} == before
+    write_batch(rows.limit(1), root, 0)  # a replay of the compacted batch
+    write_batch(rows.where("k = 2"), root, 1)
+    assert sorted(tuple(r) for r in read_batches(spark, root, rows.schema).collect()) == [(1, 2, 0), (2, 5, 0), (2, 5, 1)]
+    assert compact(1) == compact(1) == [(1, 2), (2, 10)]
+
+
+def test_first_changes_and_merges_are_not_dealt_out(spark, tmp_folder):
+    changed = spark.createDataFrame([(1, 10, 3.0, 100, T0), (2, 10, 4.0, 100, T0)], LOG)
+    deltas = rating_deltas(changed, changed.limit(0))
+    assert "Exchange" not in deltas._jdf.queryExecution().executedPlan().toString()
+    assert sorted(tuple(r) for r in deltas.collect()) == [(1, 10, 1, 3.0), (2, 10, 1, 4.0)]
+    again = spark.createDataFrame([(1, 10, 5.0, 200, T0), (1, 10, 2.0, 150, T0)], LOG)
+    merge_into_table(spark, f"{tmp_folder}/current", changed)
+    merged = merge_into_table(spark, f"{tmp_folder}/current", again)
+    assert sorted(tuple(r)[:4] for r in merged.collect()) == [(1, 10, 5.0, 200), (2, 10, 4.0, 100)]
+    assert spark.read.parquet(f"{tmp_folder}/current").count() == 4
